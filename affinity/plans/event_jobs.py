@@ -1,14 +1,14 @@
 """Jobs over the raw event log: ingestion, daily rollups, short-term dwell and brand statistics.
 
-Jobs limited to a few days filter the raw log by ``event_ts`` *before* deduplication: resent
-copies carry the same event time, so the filter cannot separate copies, and it reaches the
-Parquet scan as a pushed predicate.
+Which copy of a resent event counts is decided over the whole log (earliest arrival), so jobs
+limited to a few days still deduplicate every event first and filter by day afterwards: a later
+copy may carry a different event time than the first. In a scheduled deployment the published,
+day-partitioned clean table is that deduplicated log, and day-limited jobs read only the
+partitions they need from it (see :func:`clean_from_table`).
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,15 +34,11 @@ def _raw(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFram
     return t.shop_events
 
 
-def raw_between(raw: DataFrame, begin_day: str, end_day: str) -> DataFrame:
-    """Raw rows with begin_day <= event day < end_day (``yyyyMMdd``)."""
-    begin = F.to_timestamp_ntz(F.lit(begin_day), F.lit("yyyyMMdd"))
-    end = F.to_timestamp_ntz(F.lit(end_day), F.lit("yyyyMMdd"))
-    return raw.where((F.col("event_ts") >= begin) & (F.col("event_ts") < end))
-
-
-def _next_day(day: str) -> str:
-    return (_dt.datetime.strptime(day, "%Y%m%d") + _dt.timedelta(days=1)).strftime("%Y%m%d")
+def clean_from_table(spark: SparkSession, root: str, begin_day: str, end_day: str) -> DataFrame:
+    """Published clean events with begin_day <= dt < end_day; the filter prunes partitions."""
+    path = f"{root.rstrip('/')}/{CLEAN_TABLE}"
+    return (spark.read.schema(CLEAN_SCHEMA).parquet(path)
+            .where((F.col("dt") >= F.lit(begin_day)) & (F.col("dt") < F.lit(end_day))))
 
 
 def ingest_shop_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,7 +93,7 @@ def rerun_day(spark: SparkSession, tables_dir: str, day: str) -> dict[str, DataF
     """Recomputes every daily rollup for ``day`` from all its events (late ones included) and
     replaces only that day's partition in each published table."""
     t = Tables(spark, tables_dir)
-    clean = EV.clean_events(raw_between(t.shop_events, day, _next_day(day)))
+    clean = EV.clean_events(t.shop_events).where(F.col("dt") == F.lit(day))
     root = output_root(spark, tables_dir)
     out = {}
     for name, frame in _rollups(clean, t.product_master).items():
@@ -124,7 +120,7 @@ def brand_statistics(spark: SparkSession, tables_dir: str, since: str | None = N
 
 def _window_clean(t: Tables, target_date: str) -> tuple[DataFrame, str, str]:
     begin, end = date_window(target_date)
-    return EV.clean_events(raw_between(t.shop_events, begin, end)), begin, end
+    return EV.clean_events(t.shop_events), begin, end
 
 
 def dwell(t: Tables, target_date: str = DEFAULT_TARGET_DATE) -> DataFrame:
