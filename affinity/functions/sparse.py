@@ -52,7 +52,11 @@ def parse_features(features: Column) -> Column:
 
 
 def dense_features(features: Column, width: int) -> Column:
-    """array<double> of length ``width`` with zeros for absent indices."""
-    fmap = parse_features(features)
-    return F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                       lambda i: F.coalesce(F.try_element_at(fmap, i), F.lit(0.0)))
+    """array<double> of length ``width`` with zeros for absent indices.
+
+    The text is parsed once per row (the ``aggregate`` argument); each entry then sets its slot.
+    A per-index lookup into a parsed map would re-evaluate the parse for every index.
+    """
+    zeros = F.array_repeat(F.lit(0.0), width)
+    return F.aggregate(parse_tokens(features), zeros, lambda acc, e: F.transform(
+        acc, lambda x, j: F.when(j == e["idx"], e["txt"].cast("double")).otherwise(x)))
