@@ -38,8 +38,18 @@ def read_examples(spark: SparkSession, path: str) -> DataFrame:
     return parse_lines(spark.read.text(path))
 
 
-def encode_map(features: F.Column) -> F.Column:
-    """Re-encodes a parsed map in ascending index order (``i:v``, value as shortest decimal)."""
+def encode_map(features: F.Column, match_index: int | None = None) -> F.Column:
+    """Re-encodes a parsed map in ascending index order (``i:v``, value as shortest decimal).
+
+    Shares print as doubles (``1.0``) while the match flag prints as ``1``; give ``match_index``
+    to reproduce the flag's token exactly.
+    """
     entries = F.sort_array(F.map_entries(features))
-    return F.array_join(F.transform(entries, lambda e: F.concat(
-        e["key"].cast("string"), F.lit(":"), e["value"].cast("string"))), " ")
+
+    def value(e: F.Column) -> F.Column:
+        text = e["value"].cast("string")
+        if match_index is None:
+            return text
+        return F.when(e["key"] == F.lit(match_index), F.lit("1")).otherwise(text)
+
+    return F.array_join(F.transform(entries, lambda e: F.concat(e["key"].cast("string"), F.lit(":"), value(e))), " ")
