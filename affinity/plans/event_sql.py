@@ -110,5 +110,4 @@ SELECT window_start, window_start + 7 AS window_end, pcid, brd_id, sum(dwell_sec
        CAST(count(*) AS BIGINT) AS views
 FROM starts
 WHERE ingest_ts < window_start + INTERVAL 8 DAY
-  AND window_start + INTERVAL 8 DAY <= (SELECT max(ingest_ts) FROM clean)
 GROUP BY window_start, pcid, brd_id"""

@@ -50,5 +50,5 @@ def streaming_weekly_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = run_ingest(spark, tables_dir)
     sink, checkpoint = _paths(spark, tables_dir, WEEKLY_DWELL_SINK)
     product = Tables(spark, tables_dir).product_master
-    RO.start_append(RO.weekly_dwell(IN.clean_stream(spark, events), product), sink, checkpoint).awaitTermination()
-    return RO.read_sink(spark, sink, WEEKLY_SCHEMA)
+    RO.start_changelog(RO.weekly_dwell(IN.clean_stream(spark, events), product), sink, checkpoint).awaitTermination()
+    return RO.read_latest(spark, sink, WEEKLY_SCHEMA, ["window_start", "pcid", "brd_id"])

@@ -1,10 +1,14 @@
-"""Streaming rollups over the clean event stream, each result emitted once when final.
+"""Streaming rollups over the clean event stream.
 
 Lateness is judged by arrival time: an event counts for a day (or a week window) only if it
 arrived before that period's limit. Each counted row is keyed by a one-day window ending at its
 period's limit, and the watermark follows arrival time (see :func:`with_arrival_clock`). Because
 the log arrives in ``ingest_ts`` order, once arrivals pass a period's limit the period is
-complete, and its state is emitted once and dropped.
+complete and its state is dropped.
+
+The daily brand rollup runs in append mode: each day is emitted once, when final. The weekly
+dwell rollup runs in update mode into a changelog (see :func:`start_changelog`), so windows that
+are still open when the input is drained are visible as they stand, and later batches replace them.
 
 Distinct viewers are counted in two chained aggregations (per shopper, then per brand), so state
 holds counts rather than sets of shoppers.
@@ -12,8 +16,10 @@ holds counts rather than sets of shoppers.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # An event counts for its day if it arrives before the end of that day plus this many hours.
 DAY_LATENESS_HOURS = 48
@@ -95,6 +101,32 @@ def weekly_dwell(clean: DataFrame, product: DataFrame) -> DataFrame:
         "dwell_sec", "views")
 
 
+def start_changelog(frame: DataFrame, sink: str, checkpoint: str):
+    """Update-mode query: each micro-batch's changed rows go to ``<sink>/batch_id=<id>``.
+
+    A replayed batch overwrites its own folder, so restarts never double rows; the latest row per
+    key is the current value (see :func:`read_latest`).
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
+
+    return (frame.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .foreachBatch(write_batch).trigger(availableNow=True).start())
+
+
+def read_latest(spark: SparkSession, sink: str, schema: str, keys: list[str]) -> DataFrame:
+    """Current rows of a changelog: per key, the row from the highest batch id."""
+    full = T.StructType.fromDDL(schema).add("batch_id", T.LongType())
+    try:
+        log = spark.read.schema(full).parquet(sink)
+    except AnalysisException:
+        return spark.createDataFrame([], T.StructType.fromDDL(schema))
+    values = [c for c in T.StructType.fromDDL(schema).fieldNames() if c not in keys]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+    return latest.select(*[F.col(c) if c in keys else F.col("v." + c).alias(c)
+                           for c in T.StructType.fromDDL(schema).fieldNames()])
+
+
 def start_append(frame: DataFrame, sink: str, checkpoint: str):
     return (frame.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start(sink))
