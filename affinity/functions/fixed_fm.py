@@ -37,31 +37,35 @@ def _hundredths(txt: Column) -> Column:
     return (txt.cast("decimal(20,6)") * F.lit(100)).cast("bigint")
 
 
-def _factor_sums(entries: Column, f: int) -> tuple[Column, Column]:
-    """(sum_i v_if x_i, sum_i (v_if x_i)^2) in integer units for factor ``f``."""
-    zero = F.lit(0).cast("bigint")
-
-    def term(e: Column) -> Column:
-        return factor_weight_tenths(e["i"], f) * e["x"]
-
-    s = F.aggregate(entries, zero, lambda acc, e: acc + term(e))
-    q = F.aggregate(entries, zero, lambda acc, e: acc + term(e) * term(e))
-    return s, q
-
-
 def margin_micros(features: Column) -> Column:
-    """The margin times 1e6 as a bigint, from a sparse feature text."""
+    """The margin times 1e6 as a bigint, from a sparse feature text.
+
+    One ``aggregate`` pass over the parsed entries accumulates the linear sum and, per factor,
+    ``s_f = sum_i v_if x_i`` and ``q_f = sum_i (v_if x_i)^2`` (integer units); its finishing step
+    combines them, so the text is parsed once per row.
+    """
     entries = F.transform(parse_tokens(features),
                           lambda e: F.struct(e["idx"].cast("bigint").alias("i"),
                                              _hundredths(e["txt"]).alias("x")))
     zero = F.lit(0).cast("bigint")
-    linear = F.aggregate(entries, zero, lambda acc, e: acc + linear_weight_tenths(e["i"]) * e["x"])
-    total = F.lit(BIAS_TENTHS * 100000).cast("bigint") + linear * 1000
-    for f in range(FACTORS):
-        s, q = _factor_sums(entries, f)
-        # s*s - q is twice the pairwise sum, hence even: halve it exactly.
-        total = total + F.shiftright(s * s - q, 1)
-    return total
+    fields = ["lin"] + [f"s{f}" for f in range(FACTORS)] + [f"q{f}" for f in range(FACTORS)]
+    start = F.struct(*[zero.alias(name) for name in fields])
+
+    def step(acc: Column, e: Column) -> Column:
+        updated = [(acc["lin"] + linear_weight_tenths(e["i"]) * e["x"]).alias("lin")]
+        terms = [factor_weight_tenths(e["i"], f) * e["x"] for f in range(FACTORS)]
+        updated += [(acc[f"s{f}"] + terms[f]).alias(f"s{f}") for f in range(FACTORS)]
+        updated += [(acc[f"q{f}"] + terms[f] * terms[f]).alias(f"q{f}") for f in range(FACTORS)]
+        return F.struct(*updated)
+
+    def finish(acc: Column) -> Column:
+        total = F.lit(BIAS_TENTHS * 100000).cast("bigint") + acc["lin"] * 1000
+        for f in range(FACTORS):
+            # s*s - q is twice the pairwise sum, hence even: halve it exactly.
+            total = total + F.shiftright(acc[f"s{f}"] * acc[f"s{f}"] - acc[f"q{f}"], 1)
+        return total
+
+    return F.aggregate(entries, start, step, finish)
 
 
 def fixed_margin(features: Column) -> Column:

@@ -54,9 +54,14 @@ def parse_features(features: Column) -> Column:
 def dense_features(features: Column, width: int) -> Column:
     """array<double> of length ``width`` with zeros for absent indices.
 
-    The text is parsed once per row (the ``aggregate`` argument); each entry then sets its slot.
-    A per-index lookup into a parsed map would re-evaluate the parse for every index.
+    Tokens are in ascending index order, so the array is the concatenation, per token, of the
+    zeros since the previous index and the token's value, padded with zeros to ``width``. The
+    work is linear in the width; an index at or past ``width`` yields a longer array, which the
+    model rejects.
     """
-    zeros = F.array_repeat(F.lit(0.0), width)
-    return F.aggregate(parse_tokens(features), zeros, lambda acc, e: F.transform(
-        acc, lambda x, j: F.when(j == e["idx"], e["txt"].cast("double")).otherwise(x)))
+    entries = parse_tokens(features)
+    previous = F.concat(F.array(F.lit(-1)), F.transform(entries, lambda e: e["idx"]))
+    pieces = F.zip_with(entries, previous, lambda e, p: F.when(e.isNotNull(), F.concat(
+        F.array_repeat(F.lit(0.0), e["idx"] - p - 1), F.array(e["txt"].cast("double")))))
+    head = F.flatten(F.filter(pieces, lambda piece: piece.isNotNull()))
+    return F.concat(head, F.array_repeat(F.lit(0.0), F.greatest(F.lit(width) - F.size(head), F.lit(0))))
