@@ -11,14 +11,19 @@ comparable rates under one learning rate. Predictions are mapped back to seconds
 training mean and standard deviation.
 
 Distribution: ratings and shopper parameters are partitioned by shopper; brand parameters are one
-row per eligible brand and are broadcast. Per-brand gradients are sums over possibly millions of
+row per eligible brand and are broadcast when their count is within ``MAX_BROADCAST_BRANDS``
+(checked once per fit), otherwise joined by a shuffle on brand. Per-brand gradients are sums over possibly millions of
 shoppers, computed with ``Summarizer`` (a partial aggregate), never by collecting a group. Each step
-ends with a reliable checkpoint of both parameter tables, which cuts the lineage of the loop.
+ends by writing both parameter tables to Parquet under the cluster's checkpoint folder and reading
+them back. That cuts the lineage of the loop and, unlike ``checkpoint()``, also resets the size
+estimates: a checkpoint keeps the estimate of the plan it replaced, which multiplies through the
+joins of every step until planning itself runs out of memory after a few dozen steps.
 Initial factors are a fixed function of (seed, id, factor), so a run is reproducible.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -29,6 +34,15 @@ from pyspark.sql import functions as F
 from affinity.session import ensure_checkpoint_dir
 
 
+# Largest brand-parameter table that is broadcast: rank-8 factors take about 200 bytes per brand.
+MAX_BROADCAST_BRANDS = 200_000
+
+
+def brand_side(brands: DataFrame, n_brands: int) -> DataFrame:
+    """The brand parameters as a broadcast join side when their row count allows it."""
+    return F.broadcast(brands) if n_brands <= MAX_BROADCAST_BRANDS else brands
+
+
 @dataclass(frozen=True)
 class SVDppSettings:
     rank: int = 8
@@ -71,10 +85,11 @@ class SVDppModel:
     brands: DataFrame  # brd_id, bi, q, y
     mean: float
     std: float
+    n_brands: int
 
     def predict_observed(self, ratings: DataFrame) -> DataFrame:
         """(pcid, brd_id, dwell_sec, predicted) for the given pairs, in seconds."""
-        joined = ratings.join(self.users, "pcid").join(F.broadcast(self.brands), "brd_id")
+        joined = ratings.join(self.users, "pcid").join(brand_side(self.brands, self.n_brands), "brd_id")
         std_pred = F.col("bu") + F.col("bi") + _dot(F.col("q"), _add(F.col("p"), F.col("z")))
         return joined.select("pcid", "brd_id", "dwell_sec",
                              (std_pred * F.lit(self.std) + F.lit(self.mean)).alias("predicted"))
@@ -87,29 +102,43 @@ def standardise(ratings: DataFrame) -> tuple[DataFrame, float, float]:
     return ratings.withColumn("r", (F.col("dwell_sec") - F.lit(mean)) / F.lit(std)), mean, std
 
 
-def _implicit(ratings: DataFrame, brands: DataFrame) -> DataFrame:
+def _implicit(ratings: DataFrame, brands: DataFrame, n_brands: int) -> DataFrame:
     """(pcid, n, z) with z = |N(u)|^(-1/2) * sum of y over the shopper's brands."""
-    rated = ratings.select("pcid", "brd_id").join(F.broadcast(brands.select("brd_id", "y")), "brd_id")
+    rated = ratings.select("pcid", "brd_id").join(brand_side(brands.select("brd_id", "y"), n_brands), "brd_id")
     agg = rated.groupBy("pcid").agg(F.count(F.lit(1)).alias("n"), _sum_vector(F.col("y")).alias("ysum"))
     return agg.select("pcid", "n", _scale(F.col("ysum"), F.lit(1.0) / F.sqrt(F.col("n"))).alias("z"))
 
 
+class _StepStore:
+    """Parquet copies of the loop's tables in a folder of this fit under the checkpoint folder."""
+
+    def __init__(self, spark) -> None:
+        self.spark = spark
+        self.root = f"{ensure_checkpoint_dir(spark).rstrip('/')}/svdpp-{uuid.uuid4().hex}"
+
+    def cut(self, df: DataFrame, name: str, step: int) -> DataFrame:
+        path = f"{self.root}/{name}-{step}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+
 def fit(ratings: DataFrame, settings: SVDppSettings = SVDppSettings()) -> SVDppModel:
     """Fits on (pcid, brd_id, dwell_sec) rows; one row per pair."""
-    ensure_checkpoint_dir(ratings.sparkSession)
+    store = _StepStore(ratings.sparkSession)
     data, mean, std = standardise(ratings.select("pcid", "brd_id", "dwell_sec"))
-    data = data.select("pcid", "brd_id", "r").checkpoint()
+    data = store.cut(data.select("pcid", "brd_id", "r"), "ratings", 0)
     s = settings
     users = data.select("pcid").distinct().select(
         "pcid", F.lit(0.0).alias("bu"), _init_factors(F.col("pcid"), s.rank, s.seed, s.init_scale, 1).alias("p"))
     brands = data.select("brd_id").distinct().select(
         "brd_id", F.lit(0.0).alias("bi"), _init_factors(F.col("brd_id"), s.rank, s.seed, s.init_scale, 2).alias("q"),
         F.array_repeat(F.lit(0.0), s.rank).alias("y"))
-    users, brands = users.checkpoint(), brands.checkpoint()
+    users, brands = store.cut(users, "users", 0), store.cut(brands, "brands", 0)
+    n_brands = brands.count()
     lr, reg = F.lit(s.learning_rate), F.lit(s.reg)
-    for _ in range(s.steps):
-        shoppers = users.join(_implicit(data, brands), "pcid")
-        full = (data.join(shoppers, "pcid").join(F.broadcast(brands), "brd_id")
+    for step in range(1, s.steps + 1):
+        shoppers = users.join(_implicit(data, brands, n_brands), "pcid")
+        full = (data.join(shoppers, "pcid").join(brand_side(brands, n_brands), "brd_id")
                 .withColumn("pz", _add(F.col("p"), F.col("z"))))
         full = full.withColumn("e", F.col("r") - (F.col("bu") + F.col("bi") + _dot(F.col("q"), F.col("pz"))))
         per_user = full.groupBy("pcid").agg(
@@ -128,6 +157,6 @@ def fit(ratings: DataFrame, settings: SVDppSettings = SVDppSettings()) -> SVDppM
             "brd_id", (F.col("bi") + lr * (F.col("me") - reg * F.col("bi"))).alias("bi"),
             _add(F.col("q"), _scale(_add(F.col("mepz"), _scale(F.col("q"), -reg)), lr)).alias("q"),
             _add(F.col("y"), _scale(_add(F.col("mg"), _scale(F.col("y"), -reg)), lr)).alias("y")))
-        users, brands = new_users.checkpoint(), new_brands.checkpoint()
-    final_users = users.join(_implicit(data, brands), "pcid").select("pcid", "bu", "p", "z")
-    return SVDppModel(final_users.checkpoint(), brands, mean, std)
+        users, brands = store.cut(new_users, "users", step), store.cut(new_brands, "brands", step)
+    final_users = users.join(_implicit(data, brands, n_brands), "pcid").select("pcid", "bu", "p", "z")
+    return SVDppModel(store.cut(final_users, "users", s.steps + 1), brands, mean, std, n_brands)
