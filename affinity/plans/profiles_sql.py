@@ -6,7 +6,7 @@ Covers :mod:`affinity.plans.profiles`, :mod:`affinity.plans.training` and
 
 from __future__ import annotations
 
-from affinity.plans.long_term_sql import DIMENSION, RANKS, SCORES, TOP10, _totals
+from affinity.plans.long_term_sql import DIMENSION, RANKS, RECALL_RANKED_NAMED, SCORES, TOP10, _totals
 
 
 def _vocab(where: str = "") -> str:
@@ -194,3 +194,12 @@ tok AS (SELECT userid, count(*) AS tokens FROM tokens GROUP BY userid)
 SELECT t.userid, CAST(t.tokens AS BIGINT) AS tokens, CAST(coalesce(s.scorable, 0) AS BIGINT) AS scorable,
        CAST(coalesce(s.named, 0) AS BIGINT) AS named
 FROM tok t LEFT JOIN scored s ON t.userid = s.userid"""
+
+RECALL_RERANK_OVERLAP = f"""WITH r AS (SELECT DISTINCT userid, brand FROM ({RECALL_RANKED_NAMED})),
+k AS (SELECT DISTINCT userid, brand FROM ({RERANK_RANKED_FIXED_MODEL}))
+SELECT userid,
+  CAST(count(r.brand) AS BIGINT) AS recall_brands,
+  CAST(count(k.brand) AS BIGINT) AS reranked_brands,
+  CAST(count(CASE WHEN r.brand IS NOT NULL AND k.brand IS NOT NULL THEN 1 END) AS BIGINT) AS shared
+FROM r FULL OUTER JOIN k USING (userid, brand)
+GROUP BY userid"""

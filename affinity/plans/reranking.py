@@ -55,6 +55,18 @@ def rerank_recall_list_fixed_model(spark: SparkSession, tables_dir: str) -> Data
     return RR.rank_named(margins, B.brand_dimension(t.deal_item_extra, t.brand_master))
 
 
+def recall_rerank_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shopper: distinct brands in the named long-term recall list, in the reference-model
+    reranked short-term list, and in both. Shows how far reranking moves a shopper's brands."""
+    t = Tables(spark, tables_dir)
+    recall = ranked_named(t).select("userid", "brand").distinct().withColumn("_r", F.lit(1))
+    rerank = _ranked_fixed(t).select("userid", "brand").distinct().withColumn("_k", F.lit(1))
+    both = recall.join(rerank, on=["userid", "brand"], how="full_outer")
+    return both.groupBy("userid").agg(
+        F.count("_r").alias("recall_brands"), F.count("_k").alias("reranked_brands"),
+        F.count(F.when(F.col("_r").isNotNull() & F.col("_k").isNotNull(), F.lit(1))).alias("shared"))
+
+
 def candidate_scoring_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per shopper: candidate tokens, tokens with both profiles, and those also named."""
     t = Tables(spark, tables_dir)

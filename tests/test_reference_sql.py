@@ -45,6 +45,7 @@ CASES = {
     "top_brand_fixed_model": (reranking.top_brand_fixed_model, profiles_sql.TOP_BRAND_FIXED_MODEL),
     "rerank_recall_list_fixed_model": (reranking.rerank_recall_list_fixed_model,
                                        profiles_sql.RERANK_RECALL_LIST_FIXED_MODEL),
+    "recall_rerank_overlap": (reranking.recall_rerank_overlap, profiles_sql.RECALL_RERANK_OVERLAP),
     "candidate_scoring_coverage": (reranking.candidate_scoring_coverage, profiles_sql.CANDIDATE_SCORING_COVERAGE),
     "ingest_shop_events": (event_jobs.ingest_shop_events, event_sql.INGEST_SHOP_EVENTS),
     "quarantined_events": (event_jobs.quarantined_events, event_sql.QUARANTINED_EVENTS),
