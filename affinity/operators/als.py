@@ -23,8 +23,10 @@ def dense_ids(df: DataFrame, key: str, id_col: str, bucket_bits: int = 6) -> Dat
     return placed.select(key, F.col(id_col).cast("int").alias(id_col))
 
 
-def fit_predict(ratings: DataFrame, rank: int = 8, max_iter: int = 10, reg: float = 0.1, seed: int = 7) -> DataFrame:
-    """(pcid, brd_id, dwell_sec, predicted) for every training pair, predictions in seconds."""
+def fit_predict(ratings: DataFrame, rank: int = 8, max_iter: int = 10, reg: float = 0.1, seed: int = 7,
+                pairs: DataFrame | None = None) -> DataFrame:
+    """(pcid, brd_id, dwell_sec, predicted) for every training pair, or for ``pairs`` (shopper and
+    brand seen in training; others are dropped), predictions in seconds."""
     ensure_checkpoint_dir(ratings.sparkSession)
     data, mean, std = standardise(ratings.select("pcid", "brd_id", "dwell_sec"))
     users = dense_ids(data, "pcid", "uid")
@@ -33,6 +35,8 @@ def fit_predict(ratings: DataFrame, rank: int = 8, max_iter: int = 10, reg: floa
     als = ALS(userCol="uid", itemCol="iid", ratingCol="r", rank=rank, maxIter=max_iter, regParam=reg,
               seed=seed, nonnegative=False, implicitPrefs=False, coldStartStrategy="nan", checkpointInterval=5)
     model = als.fit(indexed)
-    scored = model.transform(indexed)
+    target = indexed if pairs is None else pairs.select("pcid", "brd_id", "dwell_sec").join(
+        users, "pcid").join(brands, "brd_id")
+    scored = model.transform(target).where(~F.isnan("prediction"))
     return scored.select("pcid", "brd_id", "dwell_sec",
                          (F.col("prediction").cast("double") * F.lit(std) + F.lit(mean)).alias("predicted"))

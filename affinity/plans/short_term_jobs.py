@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from affinity.operators import als as ALS
+from affinity.operators import holdout as HO
 from affinity.operators import rerank as RR
 from affinity.operators import short_term as ST
 from affinity.operators import svdpp as SV
@@ -69,6 +70,33 @@ def als_dwell_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ALS.fit_predict(ratings)
 
 
+def compare_dwell_models(ratings: DataFrame, settings: SV.SVDppSettings = SV.SVDppSettings(),
+                         test_percent: int = 20, seed: int = 13) -> DataFrame:
+    """(model, test_pairs, rmse) of the global mean, SVD++ and ALS on held-out pairs of ``ratings``.
+
+    Every model is scored on the same test pairs: those whose shopper and brand occur in training.
+    """
+    spark = ratings.sparkSession
+    train, test = HO.split_pairs(ratings.select("pcid", "brd_id", "dwell_sec"), test_percent, seed)
+    test = HO.scorable(test, train)
+    schema = "model string, test_pairs bigint, rmse double"
+    if train.isEmpty() or test.isEmpty():
+        return spark.createDataFrame([(m, 0, None) for m in ("global_mean", "svdpp", "als")], schema)
+    mean = train.agg(F.avg("dwell_sec")).first()[0]
+    svd = SV.fit(train, settings).predict_observed(test)
+    als = ALS.fit_predict(train, pairs=test)
+    rows = [HO.rmse_row("global_mean", test.withColumn("predicted", F.lit(mean))),
+            HO.rmse_row("svdpp", svd), HO.rmse_row("als", als)]
+    out = rows[0]
+    for row in rows[1:]:
+        out = out.unionByName(row)
+    return out
+
+
+def dwell_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return compare_dwell_models(matrix(Tables(spark, tables_dir)))
+
+
 def ranked_candidates(spark: SparkSession, tables_dir: str, k: int = CANDIDATE_DEPTH) -> DataFrame:
     model, ratings = fit_dwell_model(spark, tables_dir)
     if model is None:

@@ -81,3 +81,15 @@ def test_reloaded_model_scores_identically(spark, tmp_path):
     live = FM.margins(model, examples, 4, "a")
     both = FM.margins(loaded, live, 4, "b")
     assert both.where(F.col("a") != F.col("b")).count() == 0
+
+
+def test_dwell_models_beat_the_mean_on_held_out_pairs(spark, tmp_path):
+    from affinity.plans.short_term_jobs import compare_dwell_models
+    ratings = _planted_dwell(spark, tmp_path, shoppers=80, brands=10, seed=8)
+    result = {r["model"]: r for r in compare_dwell_models(
+        ratings, SV.SVDppSettings(rank=2, steps=40, learning_rate=0.5, reg=0.01)).collect()}
+    assert set(result) == {"global_mean", "svdpp", "als"}
+    pairs = {r["test_pairs"] for r in result.values()}
+    assert len(pairs) == 1 and pairs.pop() > 0
+    assert result["svdpp"]["rmse"] < result["global_mean"]["rmse"]
+    assert result["als"]["rmse"] < result["global_mean"]["rmse"]
