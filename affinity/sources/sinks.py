@@ -49,3 +49,18 @@ def table_exists(spark: SparkSession, root: str, name: str, fmt: str = "orc") ->
         return True
     except AnalysisException:
         return False
+
+
+def write_scores(scored: DataFrame, path: str) -> str:
+    """Keyed scores as headerless tab-separated lines, one file set per run (full overwrite).
+
+    Doubles print as their shortest round-tripping decimal, so reading them back with
+    :func:`read_scores` and the same schema gives the same values.
+    """
+    scored.write.mode("overwrite").option("sep", "\t").option("header", "false").csv(path)
+    return path
+
+
+def read_scores(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Reads a score file written by :func:`write_scores` with a declared schema."""
+    return spark.read.schema(schema).option("sep", "\t").option("header", "false").option("mode", "FAILFAST").csv(path)

@@ -152,3 +152,13 @@ def test_approximations_within_bounds(spark, sf001):
         assert q(vals, 0.49) <= row.dwell_p50 <= q(vals, 0.51)
         assert q(vals, 0.89) <= row.dwell_p90 <= q(vals, 0.91)
         assert row.dwell_p50 in vals and row.dwell_p90 in vals
+
+
+def test_score_file_roundtrip(spark, tmp_path):
+    from affinity.sources.sinks import read_scores, write_scores
+    rows = [("u1", "b1", 0.1 + 0.2), ("u2", "", -1e-7), ("u3", "b3", 123456.789012345), ("u4", "b4", None)]
+    schema = "userid string, brand string, score double"
+    path = write_scores(spark.createDataFrame(rows, schema), str(tmp_path / "scores"))
+    back = read_scores(spark, path, schema).collect()
+    assert sorted((r["userid"], r["brand"] or "", r["score"]) for r in back) == \
+        sorted((u, b, s) for u, b, s in rows)
