@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.operators import features as FT
-from affinity.session import output_root
+from affinity.session import output_root, scratch_table
 from affinity.sources.sinks import read_table, write_table
 from affinity.sources.tables import Tables
 
@@ -50,8 +50,13 @@ def brand_shares(t: Tables, vocabulary: DataFrame) -> DataFrame:
 
 
 def build_profiles(t: Tables, vocabulary: DataFrame | None = None) -> Profiles:
-    """Lazy profiles; the only eager step is counting the (small) vocabulary."""
-    vocab = vocabulary if vocabulary is not None else FT.category_vocabulary(t.sect_view_daily)
+    """Lazy profiles over a vocabulary computed once.
+
+    The vocabulary is read by its count and by both share computations; built from the section
+    views, it is written once as a scratch table so the fact table is scanned for it only once.
+    """
+    vocab = vocabulary if vocabulary is not None else scratch_table(
+        FT.category_vocabulary(t.sect_view_daily), "category_vocabulary")
     n = vocab.count()
     users = FT.profile_features(user_shares(t, vocab), "pcid")
     brands = FT.profile_features(brand_shares(t, vocab), "brd_id", offset=n)

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.affinity.output.dir"
 
@@ -68,3 +69,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     folder = configured or (_warehouse(spark).rstrip("/") + "/_checkpoints")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
+
+
+def scratch_table(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once as Parquet in a new folder under the checkpoint folder and reads it back.
+
+    For small results that several later steps read (a vocabulary, model parameters): they are
+    computed once instead of once per reader, and the read-back plan carries real file sizes.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
