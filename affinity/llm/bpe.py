@@ -180,6 +180,19 @@ def decode(ids: Column, vocabulary: str) -> Column:
     return decoded(ids)
 
 
+def encode_and_check(text: Column, vocabulary: str) -> Column:
+    """(n_tokens, ids, intact) of each text; ``intact`` says whether the ids decode to the text."""
+    @F.pandas_udf("n_tokens long, ids binary, intact boolean")
+    def checked(texts: pd.Series) -> pd.DataFrame:
+        own, rows = codec(vocabulary), []
+        for t in texts:
+            ids = own.encode(t or "")
+            rows.append((len(ids) // 4, ids, own.decode(ids) == (t or "")))
+        return pd.DataFrame(rows, columns=["n_tokens", "ids", "intact"])
+
+    return checked(text)
+
+
 def round_trip(text: Column, vocabulary: str) -> Column:
     """(n_tokens, ids_sha256, decoded_sha256) of each text: digests of its ids and of what they decode to."""
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
