@@ -38,7 +38,8 @@ def first_arrivals(raw: DataFrame) -> DataFrame:
     """One row per event_id: the copy with the earliest ingest_ts (ties broken by content)."""
     rest = [c for c in RAW_COLUMNS if c not in ("event_id", "ingest_ts")]
     earliest = F.min(F.struct(F.col("ingest_ts"), *[F.col(c) for c in rest])).alias("r")
-    deduped = raw.groupBy("event_id").agg(earliest)
+    # dealt out first, so that one sort serves the aggregate on both sides of the exchange
+    deduped = raw.repartition("event_id").groupBy("event_id").agg(earliest)
     return deduped.select("event_id", *[F.col(f"r.{c}").alias(c) for c in RAW_COLUMNS if c != "event_id"]).select(
         *RAW_COLUMNS)
 
@@ -47,17 +48,15 @@ def is_clean(col: Column) -> Column:
     return F.coalesce(normalised_type(col).isin(*EVENT_TYPES), F.lit(False))
 
 
-def clean_events(raw: DataFrame) -> DataFrame:
-    """Deduplicated events with a known type; event_type normalised; ``dt`` = event day."""
-    first = first_arrivals(raw)
+def clean(first: DataFrame) -> DataFrame:
+    """Of deduplicated events, those with a known type; event_type normalised; ``dt`` = event day."""
     return first.where(is_clean(F.col("event_type"))).select(
         *[normalised_type(F.col(c)).alias(c) if c == "event_type" else F.col(c) for c in RAW_COLUMNS],
         event_day(F.col("event_ts")).alias("dt"))
 
 
-def quarantined_events(raw: DataFrame) -> DataFrame:
-    """Deduplicated events whose type is missing or unknown, as received, with a reason."""
-    first = first_arrivals(raw)
+def quarantined(first: DataFrame) -> DataFrame:
+    """Of deduplicated events, those whose type is missing or unknown, as received, with a reason."""
     return first.where(~is_clean(F.col("event_type"))).select(*RAW_COLUMNS, F.lit(QUARANTINE_REASON).alias("reason"))
 
 

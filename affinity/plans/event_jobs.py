@@ -1,10 +1,9 @@
 """Jobs over the raw event log: ingestion, daily rollups, short-term dwell and brand statistics.
 
-Which copy of a resent event counts is decided over the whole log (earliest arrival), so jobs
-limited to a few days still deduplicate every event first and filter by day afterwards: a later
-copy may carry a different event time than the first. In a scheduled deployment the published,
-day-partitioned clean table is that deduplicated log, and day-limited jobs read only the
-partitions they need from it (see :func:`clean_from_table`).
+Which copy of a resent event counts is decided over the whole log (earliest arrival): a later copy
+may carry a different event time than the first. Ingestion decides it once and publishes the clean
+events by day. All other jobs read that table (see :func:`clean_events`), and jobs limited to a few
+days read only the partitions of those days.
 """
 
 from __future__ import annotations
@@ -16,11 +15,12 @@ from pyspark.sql import types as T
 from affinity.operators import events as EV
 from affinity.operators.upsert import TotalsTable
 from affinity.plans.long_term import DEFAULT_TARGET_DATE, date_window
-from affinity.session import output_root
-from affinity.sources.sinks import replace_partitions, write_table
+from affinity.session import output_root, scratch_table
+from affinity.sources.sinks import read_table, replace_partition, table_exists, table_path, write_table
 from affinity.sources.tables import SHOP_EVENTS, Tables, read_declared
 
 CLEAN_TABLE = "clean_events"
+STATE_TABLE = "clean_events_state"
 QUARANTINE_TABLE = "quarantined_events"
 DEFAULT_RERUN_DAY = DEFAULT_TARGET_DATE.replace("-", "")
 MIN_VISITORS = 1000
@@ -29,30 +29,44 @@ MIN_BRANDS = 3
 CLEAN_SCHEMA = T.StructType(SHOP_EVENTS.fields + [T.StructField("dt", T.StringType())])
 
 
-def _raw(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
-    t = Tables(spark, tables_dir, strict=strict)
-    return t.shop_events
+def _log_state(spark: SparkSession, path: str) -> str:
+    """A digest of the log's file names, sizes and times, from the file listing alone."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    state = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h"))
+    return str(state.agg(F.count("*"), F.sum("h")).first())
 
 
-def clean_from_table(spark: SparkSession, root: str, begin_day: str, end_day: str) -> DataFrame:
-    """Published clean events with begin_day <= dt < end_day; the filter prunes partitions."""
-    path = f"{root.rstrip('/')}/{CLEAN_TABLE}"
-    return (spark.read.schema(CLEAN_SCHEMA).parquet(path)
-            .where((F.col("dt") >= F.lit(begin_day)) & (F.col("dt") < F.lit(end_day))))
+def _publish_events(spark: SparkSession, tables_dir: str) -> None:
+    """One strict read and one dedup of the log; writes clean events by day, then the quarantine."""
+    t, root = Tables(spark, tables_dir), output_root(spark, tables_dir)
+    state = spark.createDataFrame([(_log_state(spark, t.path("shop_events")),)], "state string")
+    write_table(state.limit(0), root, STATE_TABLE, fmt="parquet")  # a stop from here on leaves no valid state
+    first = scratch_table(EV.first_arrivals(read_declared(spark, t.path("shop_events"), SHOP_EVENTS)), "first_arrivals")
+    write_table(EV.quarantined(first), root, QUARANTINE_TABLE, fmt="parquet")
+    write_table(EV.clean(first), root, CLEAN_TABLE, fmt="parquet", partition_by=["dt"])
+    write_table(state, root, STATE_TABLE, fmt="parquet")
+
+
+def clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published clean events; they are published first if absent or if the log has changed since.
+
+    The table is partitioned by ``dt``, so a filter on days reads only those days.
+    """
+    root = output_root(spark, tables_dir)
+    state = read_table(spark, root, STATE_TABLE, fmt="parquet").first() if table_exists(spark, root, STATE_TABLE, fmt="parquet") else None
+    if state is None or state["state"] != _log_state(spark, Tables(spark, tables_dir).path("shop_events")):
+        _publish_events(spark, tables_dir)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(table_path(root, CLEAN_TABLE))
 
 
 def ingest_shop_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict read, dedup, normalise; clean events by day and quarantined rows are both published."""
-    t = Tables(spark, tables_dir)
-    raw = read_declared(spark, t.path("shop_events"), SHOP_EVENTS)
-    root = output_root(spark, tables_dir)
-    write_table(EV.quarantined_events(raw), root, QUARANTINE_TABLE, fmt="parquet")
-    path = write_table(EV.clean_events(raw), root, CLEAN_TABLE, fmt="parquet", partition_by=["dt"])
-    return spark.read.schema(CLEAN_SCHEMA).parquet(path)
+    _publish_events(spark, tables_dir)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(table_path(output_root(spark, tables_dir), CLEAN_TABLE))
 
 
 def quarantined_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return EV.quarantined_events(_raw(spark, tables_dir))
+    return EV.quarantined(EV.first_arrivals(Tables(spark, tables_dir).shop_events))
 
 
 def _rollups(clean: DataFrame, product: DataFrame) -> dict[str, DataFrame]:
@@ -66,7 +80,7 @@ def _rollups(clean: DataFrame, product: DataFrame) -> dict[str, DataFrame]:
 
 def _publish_rollup(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    frame = _rollups(EV.clean_events(t.shop_events), t.product_master)[name]
+    frame = _rollups(clean_events(spark, tables_dir), t.product_master)[name]
     root = output_root(spark, tables_dir)
     path = write_table(frame, root, name, fmt="parquet", partition_by=["dt"])
     schema = T.StructType([f for f in frame.schema.fields if f.name != "dt"] + [T.StructField("dt", T.StringType())])
@@ -93,11 +107,11 @@ def rerun_day(spark: SparkSession, tables_dir: str, day: str) -> dict[str, DataF
     """Recomputes every daily rollup for ``day`` from all its events (late ones included) and
     replaces only that day's partition in each published table."""
     t = Tables(spark, tables_dir)
-    clean = EV.clean_events(t.shop_events).where(F.col("dt") == F.lit(day))
+    clean = clean_events(spark, tables_dir).where(F.col("dt") == F.lit(day))
     root = output_root(spark, tables_dir)
     out = {}
     for name, frame in _rollups(clean, t.product_master).items():
-        path = replace_partitions(frame, root, name, ["dt"])
+        path = replace_partition(frame, root, name, "dt", day)
         schema = T.StructType([f for f in frame.schema.fields if f.name != "dt"] + [T.StructField("dt", T.StringType())])
         out[name] = (spark.read.schema(schema).parquet(path).where(F.col("dt") == F.lit(day)).select(*frame.columns))
     return out
@@ -108,19 +122,19 @@ def daily_rollup_day_rerun(spark: SparkSession, tables_dir: str, day: str = DEFA
 
 
 def user_purchase_profile(spark: SparkSession, tables_dir: str, since: str | None = None) -> DataFrame:
-    clean = EV.since_day(EV.clean_events(_raw(spark, tables_dir)), since)
+    clean = EV.since_day(clean_events(spark, tables_dir), since)
     return EV.user_purchase_profile(clean)
 
 
 def brand_statistics(spark: SparkSession, tables_dir: str, since: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    clean = EV.since_day(EV.clean_events(t.shop_events), since)
+    clean = EV.since_day(clean_events(spark, tables_dir), since)
     return EV.brand_activity(clean, t.product_master, [])
 
 
 def _window_clean(t: Tables, target_date: str) -> tuple[DataFrame, str, str]:
     begin, end = date_window(target_date)
-    return EV.clean_events(t.shop_events), begin, end
+    return clean_events(t.spark, t.folder), begin, end
 
 
 def dwell(t: Tables, target_date: str = DEFAULT_TARGET_DATE) -> DataFrame:
@@ -170,7 +184,7 @@ def approx_eligible_brands(spark: SparkSession, tables_dir: str, target_date: st
 
 def approx_dwell_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return EV.dwell_quantiles(EV.clean_events(t.shop_events), t.product_master)
+    return EV.dwell_quantiles(clean_events(spark, tables_dir), t.product_master)
 
 
 def user_brand_totals_upsert(spark: SparkSession, tables_dir: str, days: list[str] | None = None) -> DataFrame:

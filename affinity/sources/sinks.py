@@ -1,14 +1,18 @@
 """Columnar sinks for published tables.
 
-Tables live at ``<root>/<name>``. Full overwrites replace the whole table; partitioned
-overwrites can replace only the partitions present in the new data (dynamic mode), which is how
-a single day is recomputed without touching other days.
+Tables live at ``<root>/<name>``. Full overwrites replace the whole table; a single
+partition can be replaced on its own, which is how a day is recomputed without touching other days.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Blanks stay, and null differs from the empty string.
+_SCORE_OPTIONS = {"sep": "\t", "header": "false", "nullValue": "\\N", "ignoreLeadingWhiteSpace": "false",
+                  "ignoreTrailingWhiteSpace": "false", "escape": '"'}
 
 
 def table_path(root: str, name: str) -> str:
@@ -27,14 +31,11 @@ def write_table(df: DataFrame, root: str, name: str, fmt: str = "orc",
     return path
 
 
-def replace_partitions(df: DataFrame, root: str, name: str, partition_by: list[str],
-                       fmt: str = "parquet") -> str:
-    """Overwrite only the partitions that ``df`` holds rows for; other partitions stay as they are."""
+def replace_partition(df: DataFrame, root: str, name: str, column: str, value: str, fmt: str = "parquet") -> str:
+    """Overwrite the one partition ``column=value`` with the rows of ``df`` that belong to it, even if there are none."""
     path = table_path(root, name)
-    (df.write.mode("overwrite").format(fmt)
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by)
-       .save(path))
+    own = df.where(F.col(column) == F.lit(value)).drop(column)
+    own.write.mode("overwrite").format(fmt).save(f"{path}/{column}={value}")
     return path
 
 
@@ -57,10 +58,10 @@ def write_scores(scored: DataFrame, path: str) -> str:
     Doubles print as their shortest round-tripping decimal, so reading them back with
     :func:`read_scores` and the same schema gives the same values.
     """
-    scored.write.mode("overwrite").option("sep", "\t").option("header", "false").csv(path)
+    scored.write.mode("overwrite").options(**_SCORE_OPTIONS).csv(path)
     return path
 
 
 def read_scores(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Reads a score file written by :func:`write_scores` with a declared schema."""
-    return spark.read.schema(schema).option("sep", "\t").option("header", "false").option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**_SCORE_OPTIONS).option("mode", "FAILFAST").csv(path)

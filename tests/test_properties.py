@@ -156,9 +156,9 @@ def test_approximations_within_bounds(spark, sf001):
 
 def test_score_file_roundtrip(spark, tmp_path):
     from affinity.sources.sinks import read_scores, write_scores
-    rows = [("u1", "b1", 0.1 + 0.2), ("u2", "", -1e-7), ("u3", "b3", 123456.789012345), ("u4", "b4", None)]
+    rows = [("u1", "b1", 0.1 + 0.2), ("u2", "", -1e-7), ("u3", "b3", 123456.789012345), ("u4", "b4", None),
+            (" u ", 'a"b', 1.0), (None, ' "q" ', 2.0), ("\\", "x y", 3.0)]
     schema = "userid string, brand string, score double"
     path = write_scores(spark.createDataFrame(rows, schema), str(tmp_path / "scores"))
     back = read_scores(spark, path, schema).collect()
-    assert sorted((r["userid"], r["brand"] or "", r["score"]) for r in back) == \
-        sorted((u, b, s) for u, b, s in rows)
+    assert sorted(map(tuple, back), key=repr) == sorted(rows, key=repr)

@@ -65,15 +65,11 @@ CASES = {
     "streaming_weekly_dwell": (stream_jobs.streaming_weekly_dwell, event_sql.STREAMING_WEEKLY_DWELL),
 }
 
-SLOW = {"user_brand_totals_upsert", "streaming_event_ingest", "streaming_daily_brand_views", "streaming_weekly_dwell"}
-
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_job_matches_reference_sql(spark, name, tables):
     from tests.conftest import data_dir
-    if tables == "odd" and name in SLOW:
-        pytest.skip("covered on sf0.01")
     folder = data_dir(tables)
     job, sql = CASES[name]
     assert_same(job(spark, folder), duck(folder), sql, digits=12)

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+import shutil
 
+import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from affinity.plans import event_jobs
+from affinity.session import output_root
 from affinity.sources.tables import Tables
 from affinity.streaming import ingest as IN
 from affinity.streaming import rollups as RO
@@ -78,3 +82,37 @@ def test_ingest_and_weekly_dwell_survive_a_restart(spark, sf0001, tmp_path):
     rounded = [F.round("dwell_sec", 6).alias("dwell_sec") if c == "dwell_sec" else c for c in WEEK_COLS]
     assert _rows(weekly_once, rounded) == _rows(weekly_twice, rounded)
     assert weekly_twice.groupBy(WEEK_KEY).count().where(F.col("count") > 1).count() == 0
+
+
+def test_copies_are_judged_by_their_previous_arrival(spark, sf0001, tmp_path):
+    """Copies at days 0, 5 and 10 are one event; at days 0 and 8 they are two. Same result in 1 and 4 batches."""
+    log = pq.read_table(os.path.join(sf0001, "shop_events.parquet")).slice(0, 1).to_pandas()
+    log["event_type"] = "view"
+    start = log["ingest_ts"][0]
+    rows = [log.assign(event_id=i, ingest_ts=start + pd.Timedelta(days=d)) for i, d in ((1, 0), (2, 0), (1, 5), (2, 8), (1, 10), (3, 10), (3, 10))]
+    schema = pq.read_schema(os.path.join(sf0001, "shop_events.parquet"))
+    for name, cuts in (("one", [(0, 7)]), ("four", [(0, 2), (2, 3), (3, 5), (5, 7)])):
+        folder = tmp_path / name / "shop_events.parquet"  # a table stored as a folder of parts
+        folder.mkdir(parents=True)
+        for i, (a, b) in enumerate(cuts):
+            part = pd.concat(rows[a:b] if name == "four" else rows[::-1])
+            pq.write_table(pa.Table.from_pandas(part, schema=schema, preserve_index=False), str(folder / f"part-{i}.parquet"))
+            os.utime(folder / f"part-{i}.parquet", (1_000_000 + i, 1_000_000 + i))
+        got = IN.read_clean(spark, _run(spark, tmp_path / name, tmp_path, f"events_{name}")).select("event_id", "ingest_ts").collect()
+        assert sorted((r.event_id, (r.ingest_ts - start).days) for r in got) == [(1, 0), (2, 0), (2, 8), (3, 10)]
+
+
+def test_day_rerun_without_events_empties_that_day_only(spark, sf0001, tmp_path):
+    tables = str(tmp_path / "tables")
+    shutil.copytree(sf0001, tables)
+    before = {r.dt: r["count"] for r in event_jobs.daily_user_brand_rollup(spark, tables).groupBy("dt").count().collect()}
+    day = sorted(before)[3]
+    path = os.path.join(tables, "shop_events.parquet")
+    log = pq.read_table(path).to_pandas()
+    schema = pq.read_schema(path)
+    kept = log[log["event_ts"].dt.strftime("%Y%m%d") != day]
+    os.chmod(path, 0o644)
+    pq.write_table(pa.Table.from_pandas(kept, schema=schema, preserve_index=False), path)
+    assert event_jobs.daily_rollup_day_rerun(spark, tables, day).count() == 0
+    stored = spark.read.parquet(os.path.join(output_root(spark, tables), "daily_user_brand"))
+    assert {str(r.dt): r["count"] for r in stored.groupBy("dt").count().collect()} == {d: n for d, n in before.items() if d != day}
