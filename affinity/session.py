@@ -59,13 +59,16 @@ def output_root(spark: SparkSession, tables_dir: str | None = None) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder: the one already set, else ``spark.checkpoint.dir``.
 
-    Only when neither is set (a local session) is a folder in the warehouse used.
+    Only when neither is set in a local session is a folder in the warehouse used; on a cluster
+    that folder might be local to one machine, so there the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     folder = configured or (_warehouse(spark).rstrip("/") + "/_checkpoints")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
