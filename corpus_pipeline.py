@@ -13,15 +13,29 @@ from pyspark.sql import functions as F
 from affinity.llm import bpe, mixing, quality, queries, simhash, toxicity
 from affinity.session import scratch_table
 
+BATCH_ROWS = 2_000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Hands texts to Python in batches of at most ``BATCH_ROWS`` rows, for the rest of the session.
+
+    Texts are long, and each task holds a batch several times over. Results do not depend on it.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Removes documents that score 0.3 or more for toxicity."""
+    limit_batches(spark)
     model = queries.toxicity_model(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     return docs.where(toxicity.score(F.col("text"), model) < 0.3)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Removes documents that fail the base rules or a rule proven on the labels."""
+    limit_batches(spark)
     judged = quality.quality_verdicts(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"), result_col="_quality")
     return judged.where("_quality.kept").select(*docs.columns)
 
@@ -31,6 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Rows that share an id are one document and stay or go together. Rows without an id stay.
     """
+    limit_batches(spark)
     groups = simhash.near_duplicates(docs)
     return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
@@ -43,6 +58,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, four bytes an id, and whether they decode to its text."""
+    limit_batches(spark)
     return docs.select("doc_id", "source", bpe.encode_and_check(F.col("text"), queries.vocabulary()).alias("t")).select(
         "doc_id", "source", "t.*")
 
