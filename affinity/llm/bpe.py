@@ -44,9 +44,13 @@ def _byte_of() -> dict[str, int]:
 
 
 class Codec:
-    """Encodes and decodes texts with the vocabulary and merges of a byte-level BPE file (its JSON text)."""
+    """Encodes and decodes texts with the vocabulary and merges of a byte-level BPE file (its JSON text).
 
-    def __init__(self, spec: str):
+    A smaller ``cache`` (entries of each cache) saves memory and costs time.
+    """
+
+    def __init__(self, spec: str, cache: int = CACHE):
+        self.cache = cache
         tables = json.loads(spec)
 
         def to_bytes(token: str) -> bytes:
@@ -125,7 +129,7 @@ class Codec:
 
     def _encode_plain(self, text: str) -> bytes:
         for kept in (self.words, self.chunks, self.fit, self.unfit):
-            if len(kept) > CACHE:
+            if len(kept) > self.cache:
                 kept.clear()
         if _SPACES.search(text):
             return self._encode_pieces([SPLIT.findall(text)])[0]
@@ -150,9 +154,9 @@ class Codec:
 
 
 @lru_cache(maxsize=1)
-def codec(spec: str) -> Codec:
+def codec(spec: str, cache: int = CACHE) -> Codec:
     """The codec of a file's text, built once in each worker."""
-    return Codec(spec)
+    return Codec(spec, cache)
 
 
 def read_vocabulary(path: str) -> str:
@@ -180,11 +184,11 @@ def decode(ids: Column, vocabulary: str) -> Column:
     return decoded(ids)
 
 
-def encode_and_check(text: Column, vocabulary: str) -> Column:
+def encode_and_check(text: Column, vocabulary: str, cache: int = CACHE) -> Column:
     """(n_tokens, ids, intact) of each text; ``intact`` says whether the ids decode to the text."""
     @F.pandas_udf("n_tokens long, ids binary, intact boolean")
     def checked(texts: pd.Series) -> pd.DataFrame:
-        own, rows = codec(vocabulary), []
+        own, rows = codec(vocabulary, cache), []
         for t in texts:
             ids = own.encode(t or "")
             rows.append((len(ids) // 4, ids, own.decode(ids) == (t or "")))

@@ -14,6 +14,8 @@ from affinity.llm import bpe, mixing, quality, queries, simhash, toxicity
 from affinity.session import scratch_table
 
 BATCH_ROWS = 2_000
+#: Entries of each of the tokenizer's caches: workers still hold memory of the stages before it.
+TOKEN_CACHE = 50_000
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -59,7 +61,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, four bytes an id, and whether they decode to its text."""
     limit_batches(spark)
-    return docs.select("doc_id", "source", bpe.encode_and_check(F.col("text"), queries.vocabulary()).alias("t")).select(
+    return docs.select("doc_id", "source", bpe.encode_and_check(F.col("text"), queries.vocabulary(), TOKEN_CACHE).alias("t")).select(
         "doc_id", "source", "t.*")
 
 
