@@ -15,7 +15,9 @@ non-zero features.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.functions.sparse import parse_tokens
@@ -29,21 +31,37 @@ def linear_weight_tenths(i: Column) -> Column:
     return F.pmod(i * 7, F.lit(11)) - 5
 
 
-def factor_weight_tenths(i: Column, f: int) -> Column:
-    return F.pmod(i * 3 + F.lit(5 * f), F.lit(7)) - 3
+def factor_weight_tenths(i: Column, f: int | Column) -> Column:
+    return F.pmod(i * 3 + f * 5, F.lit(7)) - 3
+
+
+def weight_table(spark: SparkSession, width: int) -> DataFrame:
+    """The model for feature vectors of ``width``, as one row: bias, linear and factor weights, all in tenths."""
+    places = F.sequence(F.lit(0), F.lit(width - 1))
+    return spark.range(1).select(
+        F.lit(BIAS_TENTHS).alias("bias"), F.transform(places, linear_weight_tenths).alias("linear"),
+        F.transform(F.sequence(F.lit(0), F.lit(FACTORS - 1)), lambda f: F.transform(places, lambda i: factor_weight_tenths(i, f))).alias("factors"))
 
 
 def _hundredths(txt: Column) -> Column:
     return (txt.cast("decimal(20,6)") * F.lit(100)).cast("bigint")
 
 
-def margin_micros(features: Column) -> Column:
+def _saved_weights(weights: Row) -> tuple[int, Callable[[Column], Column], Callable[[Column, int], Column]]:
+    linear, factors = F.lit(weights.linear), [F.lit(f) for f in weights.factors]
+    return weights.bias, lambda i: F.get(linear, i.cast("int")), lambda i, f: F.get(factors[f], i.cast("int"))
+
+
+def margin_micros(features: Column, weights: Row | None = None) -> Column:
     """The margin times 1e6 as a bigint, from a sparse feature text.
 
+    ``weights`` is the row of a saved :func:`weight_table`; without it the formulas are used.
+
     One ``aggregate`` pass over the parsed entries accumulates the linear sum and, per factor,
     ``s_f = sum_i v_if x_i`` and ``q_f = sum_i (v_if x_i)^2`` (integer units); its finishing step
     combines them, so the text is parsed once per row.
     """
+    bias, linear_weight, factor_weight = (BIAS_TENTHS, linear_weight_tenths, factor_weight_tenths) if weights is None else _saved_weights(weights)
     entries = F.transform(parse_tokens(features),
                           lambda e: F.struct(e["idx"].cast("bigint").alias("i"),
                                              _hundredths(e["txt"]).alias("x")))
@@ -52,14 +70,14 @@ def margin_micros(features: Column) -> Column:
     start = F.struct(*[zero.alias(name) for name in fields])
 
     def step(acc: Column, e: Column) -> Column:
-        updated = [(acc["lin"] + linear_weight_tenths(e["i"]) * e["x"]).alias("lin")]
-        terms = [factor_weight_tenths(e["i"], f) * e["x"] for f in range(FACTORS)]
+        updated = [(acc["lin"] + linear_weight(e["i"]) * e["x"]).alias("lin")]
+        terms = [factor_weight(e["i"], f) * e["x"] for f in range(FACTORS)]
         updated += [(acc[f"s{f}"] + terms[f]).alias(f"s{f}") for f in range(FACTORS)]
         updated += [(acc[f"q{f}"] + terms[f] * terms[f]).alias(f"q{f}") for f in range(FACTORS)]
         return F.struct(*updated)
 
     def finish(acc: Column) -> Column:
-        total = F.lit(BIAS_TENTHS * 100000).cast("bigint") + acc["lin"] * 1000
+        total = F.lit(bias * 100000).cast("bigint") + acc["lin"] * 1000
         for f in range(FACTORS):
             # s*s - q is twice the pairwise sum, hence even: halve it exactly.
             total = total + F.shiftright(acc[f"s{f}"] * acc[f"s{f}"] - acc[f"q{f}"], 1)
@@ -68,9 +86,9 @@ def margin_micros(features: Column) -> Column:
     return F.aggregate(entries, start, step, finish)
 
 
-def fixed_margin(features: Column) -> Column:
+def fixed_margin(features: Column, weights: Row | None = None) -> Column:
     """Exact decimal(18,6) margin of the reference model."""
-    return (margin_micros(features).cast("decimal(18,0)") / F.lit(1000000)).cast("decimal(18,6)")
+    return (margin_micros(features, weights).cast("decimal(18,0)") / F.lit(1000000)).cast("decimal(18,6)")
 
 
 def sigmoid(margin: Column) -> Column:

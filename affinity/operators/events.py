@@ -180,6 +180,25 @@ def training_matrix(dwell: DataFrame, min_visitors: int = 1000, min_brands: int
             .select("pcid", "brd_id", "dwell_sec"))
 
 
+def counter_log_reconciliation(counters: DataFrame, clean: DataFrame, product: DataFrame) -> DataFrame:
+    """Per day and brand, what the daily counters and the event log say, and where only one has the brand.
+
+    ``repeats`` counts re-delivered counter rows: those beyond the first of rows that are equal in all columns.
+    """
+    kinds = {"views": ("view_cnt", "view"), "carts": ("cart_cnt", "cart"), "orders": ("ord_cnt", "order")}
+    distinct = counters.where(F.col("brd_id").isNotNull()).groupBy(
+        "dt", "brd_id", "pcid", *[c for c, _ in kinds.values()]).agg(F.count(F.lit(1)).alias("n"))
+    told = distinct.groupBy("dt", "brd_id").agg(
+        *[F.coalesce(F.sum(F.col(c) * F.col("n")), F.lit(0)).alias(f"counter_{k}") for k, (c, _) in kinds.items()],
+        F.sum(F.col("n") - 1).alias("repeats"))
+    seen = with_brand(clean.where(F.col("event_type").isin("view", "cart", "order")), product).groupBy("dt", "brd_id").agg(
+        *[_count_type(kind).alias(f"log_{k}") for k, (_, kind) in kinds.items()])
+    found_in = F.when(F.col("log_views").isNull(), "counters").when(F.col("counter_views").isNull(), "log").otherwise("both")
+    return told.join(seen, ["dt", "brd_id"], "full").select(
+        "dt", "brd_id", found_in.alias("found_in"), *[f"{side}_{k}" for k in kinds for side in ("counter", "log")],
+        F.coalesce("repeats", F.lit(0)).cast("bigint").alias("repeats"))
+
+
 def approx_eligible_brands(clean_views_window: DataFrame, min_visitors: int = 1000,
                            rsd: float = 0.01) -> DataFrame:
     """Brands whose HyperLogLog++ visitor estimate reaches ``min_visitors``."""

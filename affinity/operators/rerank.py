@@ -6,7 +6,7 @@ and a repeated candidate token each take their own slot.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from affinity.functions.fixed_fm import fixed_margin
@@ -16,9 +16,9 @@ from affinity.operators.lists import pack_ranked
 RERANK_DEPTH = 8
 
 
-def fixed_model_margins(vectors: DataFrame, key: str = "userid") -> DataFrame:
+def fixed_model_margins(vectors: DataFrame, key: str = "userid", weights: Row | None = None) -> DataFrame:
     """(key, brand, margin decimal(18,6)) under the formula-defined reference model."""
-    return vectors.select(key, "brand", fixed_margin(F.col("features")).alias("margin"))
+    return vectors.select(key, "brand", fixed_margin(F.col("features"), weights).alias("margin"))
 
 
 def rank_named(scored: DataFrame, dimension: DataFrame, score_col: str = "margin", k: int = RERANK_DEPTH,

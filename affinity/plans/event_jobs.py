@@ -187,6 +187,12 @@ def approx_dwell_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return EV.dwell_quantiles(clean_events(spark, tables_dir), t.product_master)
 
 
+def counter_log_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily brand counters against the event log, to find missing days, missing brands and re-delivered rows."""
+    t = Tables(spark, tables_dir)
+    return EV.counter_log_reconciliation(t.cust_brand_daily, clean_events(spark, tables_dir), t.product_master)
+
+
 def user_brand_totals_upsert(spark: SparkSession, tables_dir: str, days: list[str] | None = None) -> DataFrame:
     """Merges the given days (default: every day present) into the running totals table."""
     t = Tables(spark, tables_dir)

@@ -86,6 +86,20 @@ SVDPP_TRAINING_MATRIX = f"""WITH {_DWELL}
 SELECT pcid, brd_id, dwell_sec FROM dwell
 WHERE dwell_sec IS NOT NULL AND brd_id IN (SELECT brd_id FROM brands_ok) AND pcid IN (SELECT pcid FROM users_ok)"""
 
+COUNTER_LOG_RECONCILIATION = f"""WITH {CLEAN}, {BRANDED},
+told AS (
+  SELECT dt, brd_id, CAST(coalesce(sum(view_cnt), 0) AS BIGINT) AS v, CAST(coalesce(sum(cart_cnt), 0) AS BIGINT) AS c,
+         CAST(coalesce(sum(ord_cnt), 0) AS BIGINT) AS o, count(*) - count(DISTINCT row(pcid, view_cnt, cart_cnt, ord_cnt)) AS repeats
+  FROM cust_brand_daily WHERE brd_id IS NOT NULL GROUP BY dt, brd_id),
+seen AS (
+  SELECT dt, brd_id, count(*) FILTER (WHERE event_type = 'view') AS v, count(*) FILTER (WHERE event_type = 'cart') AS c,
+         count(*) FILTER (WHERE event_type = 'order') AS o
+  FROM branded WHERE event_type <> 'click' GROUP BY dt, brd_id)
+SELECT coalesce(t.dt, s.dt), coalesce(t.brd_id, s.brd_id),
+  CASE WHEN s.dt IS NULL THEN 'counters' WHEN t.dt IS NULL THEN 'log' ELSE 'both' END,
+  t.v, s.v, t.c, s.c, t.o, s.o, coalesce(t.repeats, 0)
+FROM told t FULL JOIN seen s ON t.dt = s.dt AND t.brd_id = s.brd_id"""
+
 USER_BRAND_TOTALS_UPSERT = """SELECT pcid, brd_id, CAST(sum(view_cnt) AS BIGINT) AS view_cnt,
   CAST(sum(cart_cnt) AS BIGINT) AS cart_cnt, CAST(sum(ord_cnt) AS BIGINT) AS ord_cnt,
   CAST(count(DISTINCT dt) AS BIGINT) AS days

@@ -51,14 +51,15 @@ def run(spark: SparkSession, tables_dir: str, target_date: str = DEFAULT_TARGET_
     examples = examples.persist()
     summary.append(("training_sets", examples_path, examples.count()))
 
+    folder = learned.model_root(spark, tables_dir)
+    learned.start_bundle(spark, folder, profiles)
     train = examples.where(F.col("split") == "train")
     model = FM.train(train, profiles.width)
     val_auc = FM.auc(model, examples.where(F.col("split") == "validate"), profiles.width)
     test_auc = FM.auc(model, examples.where(F.col("split") == "test"), profiles.width)
-    folder = learned.model_root(spark, tables_dir)
-    learned.save_model_bundle(spark, folder, model, profiles, [(FM.REFERENCE_SETTINGS.text(), val_auc, test_auc)])
-    examples.unpersist()
+    learned.finish_bundle(spark, folder, model, [(FM.REFERENCE_SETTINGS.text(), val_auc, test_auc)])
     summary.append(("model", folder, train.count()))
+    examples.unpersist()
 
     loaded = FM.load(spark, table_path(folder, "model"))
     vectors = EX.scoring_vectors(EX.candidate_tokens(t.sterm_candidates), profiles.users, profiles.brands,

@@ -203,3 +203,9 @@ SELECT userid,
   CAST(count(CASE WHEN r.brand IS NOT NULL AND k.brand IS NOT NULL THEN 1 END) AS BIGINT) AS shared
 FROM r FULL OUTER JOIN k USING (userid, brand)
 GROUP BY userid"""
+
+# Profiles from the views before 20241020, today's candidates.
+RERANK_FROM_SAVED_BUNDLE = RERANK_RANKED_FIXED_MODEL.replace("WITH ", """WITH
+sect_view_daily AS (SELECT * FROM main.sect_view_daily WHERE dt < '20241020'),
+prd_view_daily AS (SELECT * FROM main.prd_view_daily WHERE dt < '20241020'),
+""", 1)

@@ -1,30 +1,47 @@
 """Reranking jobs under the formula-defined reference model.
 
-The published reranked list is built from the saved feature tables (no retraining): the job
-publishes the profiles first, then reads them back for scoring.
+Published lists are scored from a saved bundle (vocabulary, layout, both profiles and the model's
+weights), without reading the view history. The bundle is built only when it is absent; if one of
+its parts is missing, scoring fails.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from affinity.functions.fixed_fm import weight_table
 from affinity.operators import brands as B
 from affinity.operators import examples as EX
 from affinity.operators import rerank as RR
 from affinity.plans.long_term import ranked_named
-from affinity.plans.profiles import build_profiles, publish_profiles
+from affinity.plans.profiles import Profiles, build_profiles, load_profiles, publish_profiles
 from affinity.plans.training import candidate_vectors
 from affinity.session import output_root
-from affinity.sources.sinks import write_table
+from affinity.sources.sinks import read_table, table_exists, table_path, write_table
 from affinity.sources.tables import Tables
 
 RERANKED_TABLE = "brand_reranked_list"
+BUNDLE_FOLDER = "reference_bundle"
+DEFAULT_SAVED_ON = "20241020"
 
 
-def _ranked_fixed(t: Tables, profiles=None) -> DataFrame:
+def saved_bundle(t: Tables, saved_on: str | None = None) -> tuple[Profiles, Row]:
+    """Profiles and model weights as saved; with ``saved_on`` (yyyyMMdd) from the views before that day only."""
+    folder = table_path(output_root(t.spark, t.folder), f"{BUNDLE_FOLDER}_{saved_on}" if saved_on else BUNDLE_FOLDER)
+    if not table_exists(t.spark, folder, "complete"):
+        past = t if saved_on is None else t.replacing(
+            sect_view_daily=t.sect_view_daily.where(F.col("dt") < saved_on),
+            prd_view_daily=t.prd_view_daily.where(F.col("dt") < saved_on))
+        profiles = publish_profiles(t.spark, folder, build_profiles(past))
+        write_table(weight_table(t.spark, profiles.width), folder, "model")
+        write_table(t.spark.range(1), folder, "complete")  # last, so that a stopped build starts anew
+    return load_profiles(t.spark, folder), read_table(t.spark, folder, "model").first()
+
+
+def _ranked_fixed(t: Tables, profiles: Profiles | None = None, weights: Row | None = None) -> DataFrame:
     profiles = profiles or build_profiles(t)
-    margins = RR.fixed_model_margins(candidate_vectors(t, profiles))
+    margins = RR.fixed_model_margins(candidate_vectors(t, profiles), weights=weights)
     return RR.rank_named(margins, B.brand_dimension(t.deal_item_extra, t.brand_master))
 
 
@@ -33,12 +50,16 @@ def rerank_ranked_fixed_model(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def brand_reranked_list_fixed_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publishes profiles, scores candidates from the saved tables, publishes the packed list."""
+    """Scores candidates from the saved bundle and publishes the packed list."""
+    t = Tables(spark, tables_dir)
+    packed = RR.pack_reranked(_ranked_fixed(t, *saved_bundle(t)))
+    return spark.read.orc(write_table(packed, output_root(spark, tables_dir), RERANKED_TABLE + "_fixed_model"))
+
+
+def rerank_from_saved_bundle(spark: SparkSession, tables_dir: str, saved_on: str = DEFAULT_SAVED_ON) -> DataFrame:
+    """Today's candidates, ranked by profiles and a model that were saved on an earlier day."""
     t = Tables(spark, tables_dir)
-    root = output_root(spark, tables_dir)
-    saved = publish_profiles(spark, root, build_profiles(t))
-    path = write_table(RR.pack_reranked(_ranked_fixed(t, saved)), root, RERANKED_TABLE + "_fixed_model")
-    return spark.read.orc(path)
+    return _ranked_fixed(t, *saved_bundle(t, saved_on))
 
 
 def top_brand_fixed_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -126,6 +126,10 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
+    def replacing(self, **frames: DataFrame) -> Tables:
+        """The same tables, with some of them given."""
+        return Tables(self.spark, self.folder, self.strict, {**self._cache, **frames})
+
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
             schema = SCHEMAS[name]

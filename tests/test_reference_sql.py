@@ -45,6 +45,7 @@ CASES = {
     "top_brand_fixed_model": (reranking.top_brand_fixed_model, profiles_sql.TOP_BRAND_FIXED_MODEL),
     "rerank_recall_list_fixed_model": (reranking.rerank_recall_list_fixed_model,
                                        profiles_sql.RERANK_RECALL_LIST_FIXED_MODEL),
+    "rerank_from_saved_bundle": (reranking.rerank_from_saved_bundle, profiles_sql.RERANK_FROM_SAVED_BUNDLE),
     "recall_rerank_overlap": (reranking.recall_rerank_overlap, profiles_sql.RECALL_RERANK_OVERLAP),
     "candidate_scoring_coverage": (reranking.candidate_scoring_coverage, profiles_sql.CANDIDATE_SCORING_COVERAGE),
     "ingest_shop_events": (event_jobs.ingest_shop_events, event_sql.INGEST_SHOP_EVENTS),
@@ -59,6 +60,7 @@ CASES = {
     "eligible_brands": (event_jobs.eligible_brands, event_sql.ELIGIBLE_BRANDS),
     "eligible_users": (event_jobs.eligible_users, event_sql.ELIGIBLE_USERS),
     "svdpp_training_matrix": (event_jobs.svdpp_training_matrix, event_sql.SVDPP_TRAINING_MATRIX),
+    "counter_log_reconciliation": (event_jobs.counter_log_reconciliation, event_sql.COUNTER_LOG_RECONCILIATION),
     "user_brand_totals_upsert": (event_jobs.user_brand_totals_upsert, event_sql.USER_BRAND_TOTALS_UPSERT),
     "streaming_event_ingest": (stream_jobs.streaming_event_ingest, event_sql.STREAMING_EVENT_INGEST),
     "streaming_daily_brand_views": (stream_jobs.streaming_daily_brand_views, event_sql.STREAMING_DAILY_BRAND_VIEWS),
