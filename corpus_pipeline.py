@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from affinity.llm import bpe, mixing, quality, queries, simhash, toxicity
 from affinity.session import scratch_table
 
-BATCH_ROWS = 2_000
+BATCH_ROWS = 1_000
 #: Entries of each of the tokenizer's caches: workers still hold memory of the stages before it.
 TOKEN_CACHE = 50_000
 
