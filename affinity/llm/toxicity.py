@@ -102,26 +102,26 @@ def score(text: Column, model: Model) -> Column:
 
 def _family(text: Column) -> Column:
     """The least hash of a text's word triples: the same for most near copies, another for other texts."""
-    @F.pandas_udf("long")
-    def family(texts: pd.Series) -> pd.Series:
-        words = [fold(t).split() for t in texts]
-        return pd.Series([min(xxhash.xxh64_intdigest(" ".join(w[i:i + 3])) for i in range(max(1, len(w) - 2))) >> 1
-                          for w in words], dtype="int64")
+    def least(text: str | None) -> int:
+        words = fold(text).split()
+        return min(xxhash.xxh64_intdigest(" ".join(words[i:i + 3])) for i in range(max(1, len(words) - 2))) >> 1
 
-    return family(text)
+    return F.pandas_udf(lambda texts: pd.Series([least(t) for t in texts], dtype="int64"), "long")(text)
 
 
 def _terms(text: Column) -> Column:
-    """Distinct words and word beginnings of each text."""
-    @F.pandas_udf("array<string>")
-    def terms(texts: pd.Series) -> pd.Series:
-        out = []
-        for t in texts:
-            words = set(fold(t).split())
-            out.append([f" {w} " for w in words] + list({f" {w[:n]}" for w in words for n in STEMS if len(w) >= n}))
-        return pd.Series(out, dtype="object")
-
-    return terms(text)
+    """Distinct words and word beginnings of each text.
+
+    Python only folds: the terms take many times the text's memory, so Spark makes them row by row.
+    """
+    folded = F.pandas_udf(lambda texts: pd.Series([fold(t) for t in texts], dtype="object"), "string")(text)
+    words = F.array_distinct(F.filter(F.split(folded, " "), lambda w: w != ""))
+
+    def beginnings(n: int) -> Column:
+        return F.transform(F.filter(words, lambda w: F.length(w) >= n), lambda w: F.concat(F.lit(" "), F.substring(w, 1, n)))
+
+    return F.concat(F.transform(words, lambda w: F.concat(F.lit(" "), w, F.lit(" "))),
+                    F.array_distinct(F.concat(*map(beginnings, STEMS))))
 
 
 def learn(labelled: DataFrame, sample_rows: int = 12_000, max_entries: int = 5_000, min_docs: int = 3,
