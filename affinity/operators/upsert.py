@@ -1,13 +1,14 @@
-"""Running long-term totals per (pcid, brd_id), merged one day of counters at a time.
+"""Running long-term totals per (pcid, brd_id), merged with new days of counters.
 
 Storage is plain columnar files, so the merge is made idempotent by versioning:
 
-    <root>/<name>/version=<k>/     full snapshot after the k-th applied day
+    <root>/<name>/version=<k>/     full snapshot after the k-th merge
     <root>/<name>_log/             one row per applied day: (dt, version)
 
-Applying a day writes snapshot k+1 (overwriting any leftover of an interrupted attempt), then
-appends the log row. The log row is the commit point: a day in the log is never applied again,
-and readers take the snapshot of the highest logged version.
+A merge takes all days that are not applied yet, however many, in one pass: it writes snapshot k+1
+(overwriting any leftover of an interrupted attempt), then appends their log rows as one file. That
+file is the commit point: a day in the log is never applied again, and readers take the snapshot of
+the highest logged version.
 """
 
 from __future__ import annotations
@@ -30,11 +31,12 @@ TOTALS_SCHEMA = T.StructType([
 LOG_SCHEMA = T.StructType([T.StructField("dt", T.StringType()), T.StructField("version", T.LongType())])
 
 
-def day_totals(activity: DataFrame, day: str) -> DataFrame:
-    rows = activity.where((F.col("dt") == F.lit(day)) & F.col("pcid").isNotNull() & F.col("brd_id").isNotNull())
-    return rows.groupBy("pcid", "brd_id").agg(
-        F.sum("view_cnt").alias("view_cnt"), F.sum("cart_cnt").alias("cart_cnt"),
-        F.sum("ord_cnt").alias("ord_cnt"), F.lit(1).cast("bigint").alias("days"))
+def days_totals(activity: DataFrame, days: list[str]) -> DataFrame:
+    """Totals of the given days and the number of them on which a pair has a row."""
+    rows = activity.where(F.col("dt").isin(days) & F.col("pcid").isNotNull() & F.col("brd_id").isNotNull())
+    counters = ("view_cnt", "cart_cnt", "ord_cnt")
+    daily = rows.groupBy("pcid", "brd_id", "dt").agg(*[F.sum(c).alias(c) for c in counters])
+    return daily.groupBy("pcid", "brd_id").agg(*[F.sum(c).alias(c) for c in counters], F.count("*").alias("days"))
 
 
 def _add(a: Column, b: Column) -> Column:
@@ -42,9 +44,9 @@ def _add(a: Column, b: Column) -> Column:
     return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
 
 
-def merge_totals(current: DataFrame, day: DataFrame) -> DataFrame:
+def merge_totals(current: DataFrame, added: DataFrame) -> DataFrame:
     cur = current.alias("c")
-    new = day.alias("d")
+    new = added.alias("d")
     joined = cur.join(new, (F.col("c.pcid") == F.col("d.pcid")) & (F.col("c.brd_id") == F.col("d.brd_id")), "full")
     return joined.select(
         F.coalesce("c.pcid", "d.pcid").alias("pcid"), F.coalesce("c.brd_id", "d.brd_id").alias("brd_id"),
@@ -80,14 +82,13 @@ class TotalsTable:
         return self.snapshot(self.applied()[1])
 
     def apply_days(self, activity: DataFrame, days: list[str]) -> DataFrame:
-        """Merges each not-yet-applied day in turn; returns the latest snapshot."""
+        """Merges all days that are not applied yet in one pass; returns the latest snapshot."""
         done, version = self.applied()
-        for day in days:
-            if day in done:
-                continue
-            merged = merge_totals(self.snapshot(version), day_totals(activity, day))
-            merged.write.mode("overwrite").parquet(f"{self.path}/version={version + 1}")
+        new = [day for day in dict.fromkeys(days) if day not in done]
+        if new:
+            merged = merge_totals(self.snapshot(version), days_totals(activity, new))
             version += 1
-            self.spark.createDataFrame([(day, version)], LOG_SCHEMA).write.mode("append").parquet(self.log_path)
-            done.add(day)
+            merged.write.mode("overwrite").parquet(f"{self.path}/version={version}")
+            log = self.spark.createDataFrame([(day, version) for day in new], LOG_SCHEMA)
+            log.coalesce(1).write.mode("append").parquet(self.log_path)
         return self.snapshot(version)

@@ -6,6 +6,8 @@ partition can be replaced on its own, which is how a day is recomputed without t
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +54,20 @@ def table_exists(spark: SparkSession, root: str, name: str, fmt: str = "orc") ->
         return False
 
 
+def publish_table(df: DataFrame, root: str, database: str, name: str, fmt: str = "orc") -> DataFrame:
+    """Publishes ``df`` as the catalog table ``<database>.<name>``, replacing an older one, and returns it read by name.
+
+    The rows go to a new folder under ``root`` first, and the name moves there once all are written:
+    a failed write leaves the name as it was. Folders of replaced tables stay, so running readers finish.
+    """
+    spark, table = df.sparkSession, f"`{database}`.`{name}`"
+    path = table_path(root, f"{name}-{uuid.uuid4().hex}")
+    df.write.format(fmt).save(path)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=path, source=fmt, schema=df.schema)
+    return spark.table(table)
+
+
 def write_scores(scored: DataFrame, path: str) -> str:
     """Keyed scores as headerless tab-separated lines, one file set per run (full overwrite).
 

@@ -144,3 +144,20 @@ class Tables:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         return self.get(name)
+
+
+def register_tables(spark: SparkSession, folder: str, database: str) -> None:
+    """Makes the tables of a folder selectable as ``<database>.<name>``; the files stay where they are.
+
+    A name that the database already holds keeps its table.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    source = Tables(spark, folder)
+    for name, schema in SCHEMAS.items():
+        if not spark.catalog.tableExists(f"`{database}`.`{name}`"):
+            spark.catalog.createTable(f"`{database}`.`{name}`", path=source.path(name), source="parquet", schema=schema)
+
+
+def catalog_tables(spark: SparkSession, database: str) -> Tables:
+    """The input tables, read by name from a database of the session's catalog."""
+    return Tables(spark, database).replacing(**{name: spark.table(f"`{database}`.`{name}`") for name in SCHEMAS})

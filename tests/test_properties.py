@@ -86,7 +86,7 @@ def test_upsert_is_idempotent_and_order_free(spark, tmp_path, sf001):
     backward = table_b.apply_days(activity, list(reversed(days)) + days[:2])
     key = ["pcid", "brd_id", "view_cnt", "cart_cnt", "ord_cnt", "days"]
     assert sorted(map(tuple, forward.select(key).collect())) == sorted(map(tuple, backward.select(key).collect()))
-    assert table_b.applied()[1] == len(days)
+    assert table_b.applied() == (set(days), 2)  # one snapshot for each merge, however many days it took
 
 
 def test_day_rerun_replaces_only_that_day(spark, sf001):
