@@ -14,7 +14,7 @@ from affinity.operators import short_term as ST
 from affinity.operators import svdpp as SV
 from affinity.plans.event_jobs import matrix
 from affinity.plans.learned import trained_ranked
-from affinity.session import output_root
+from affinity.session import output_root, scratch_table
 from affinity.sources.sinks import table_path, write_table
 from affinity.sources.tables import Tables
 
@@ -32,11 +32,16 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def stored_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eligible dwell matrix, computed once: fitting and scoring read it several times."""
+    return scratch_table(matrix(Tables(spark, tables_dir)), "dwell_matrix")
+
+
 def fit_dwell_model(spark: SparkSession, tables_dir: str, settings: SV.SVDppSettings = SV.SVDppSettings(),
                     ratings: DataFrame | None = None):
     """(model, ratings) fitted on the eligible matrix; model is None when the matrix is empty.
     The factors and standardisation are saved for later scoring."""
-    ratings = ratings if ratings is not None else matrix(Tables(spark, tables_dir))
+    ratings = ratings if ratings is not None else stored_matrix(spark, tables_dir)
     if ratings.isEmpty():
         return None, ratings
     model = SV.fit(ratings, settings)
@@ -57,14 +62,14 @@ def svdpp_dwell_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def svdpp_fixed_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions after exactly ``FIXED_STEPS.steps`` steps from the fixed hashed start."""
-    ratings = matrix(Tables(spark, tables_dir))
+    ratings = stored_matrix(spark, tables_dir)
     if ratings.isEmpty():
         return _empty(spark, PREDICTION_SCHEMA)
     return SV.fit(ratings, FIXED_STEPS).predict_observed(ratings)
 
 
 def als_dwell_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ratings = matrix(Tables(spark, tables_dir))
+    ratings = stored_matrix(spark, tables_dir)
     if ratings.isEmpty():
         return _empty(spark, PREDICTION_SCHEMA)
     return ALS.fit_predict(ratings)
@@ -94,7 +99,7 @@ def compare_dwell_models(ratings: DataFrame, settings: SV.SVDppSettings = SV.SVD
 
 
 def dwell_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return compare_dwell_models(matrix(Tables(spark, tables_dir)))
+    return compare_dwell_models(stored_matrix(spark, tables_dir))
 
 
 def ranked_candidates(spark: SparkSession, tables_dir: str, k: int = CANDIDATE_DEPTH) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from affinity.plans import event_jobs, event_sql, long_term, long_term_sql, profiles, profiles_sql
 from affinity.plans import reranking, stream_jobs, training
+from affinity.sources.tables import Tables
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -75,3 +76,14 @@ def test_job_matches_reference_sql(spark, name, tables):
     folder = data_dir(tables)
     job, sql = CASES[name]
     assert_same(job(spark, folder), duck(folder), sql, digits=12)
+
+
+@pytest.mark.parametrize("job, sql", [(event_jobs.eligible_brands, event_sql.ELIGIBLE_BRANDS),
+                                      (event_jobs.eligible_users, event_sql.ELIGIBLE_USERS),
+                                      (lambda spark, folder, min_visitors: event_jobs.matrix(Tables(spark, folder), min_visitors=min_visitors),
+                                       event_sql.SVDPP_TRAINING_MATRIX)], ids=["brands", "users", "matrix"])
+def test_eligibility_with_a_threshold_that_leaves_rows(spark, sf001, job, sql):
+    limits = {} if job is event_jobs.eligible_users else {"min_visitors": 40}
+    found = job(spark, sf001, **limits)
+    assert not found.isEmpty()
+    assert_same(found, duck(sf001), sql.replace("count(*) >= 1000", "count(*) >= 40"), digits=12)
