@@ -4,11 +4,16 @@ Every page names the container that holds most of its prose: the innermost eleme
 four fifths of it, menus, notices and the like left out. It votes for that element's path, written
 with tags and generalised classes. The votes are counted per host, and each page is read again with
 its host's winning path; a page without such an element uses its own best container.
+
+Names such as "share" or "widget" only make an element a suspect: it stays when it holds most of the
+page's prose or lies on the winning path.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -26,23 +31,52 @@ DROPPED = frozenset("""aside audio button canvas datalist dialog footer form hea
 style svg template textarea video""".split())
 #: Elements without an end tag.
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Words in a class, id or role that mark what stands beside an article.
+#: Words in a class, id or role that mark what may stand beside an article.
 BESIDE = frozenset("""ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments commentlist
 complementary consent contentinfo cookie cookies dialog disqus footer gdpr login masthead menu menubar modal nav navbar navigation
 newsletter notice notices notification overlay pagination pager popup promo promoted promotion related reply replies respond search
 share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar topbar widget widgets""".split())
+#: Those of them whose elements can be longer than the article; they stay only around the page's h1 or main element.
+LENGTHY = frozenset("""comment comments commentlist complementary consent contentinfo cookie cookies disqus gdpr related replies reply
+respond sidebar""".split())
+#: Characters of prose from which an element counts as an article against its name; notices are shorter.
+ARTICLE_CHARS = 500
 _NAMES = re.compile(r"[a-z]+")
 _NUMBERS, _LONG = re.compile(r"\d+"), re.compile(r"\d{3,}")
 #: Elements that a new one of the same kind closes, and the elements that bound the search for them.
 _CLOSES = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("table",), "th": ("table",)}
 
 
+@lru_cache(maxsize=10_000)
+def _suspect_names(value: str) -> frozenset[str]:
+    """The names in a class, id or role that speak of side matter."""
+    found = set()
+    for name in value.lower().split():
+        words = _NAMES.findall(name)
+        if not BESIDE.isdisjoint(words) and not {"has", "with", "no"} & set(words):
+            found.add(name)
+        if words[-1:] == ["header"] and words[:1] in (["site"], ["page"], ["header"]):
+            found.add(name)
+    return frozenset(found)
+
+
+@lru_cache(maxsize=10_000)
+def _kind(name: str) -> tuple[bool, bool]:
+    """Whether a suspect name stands for lengthy side matter, and whether it begins with a word for side matter."""
+    words = _NAMES.findall(name)
+    topic = words[0] in ("category", "tag")  # tells what an article is about
+    return not topic and not LENGTHY.isdisjoint(words), words[0] in BESIDE or words[-1] == "header"
+
+
 class Page(HTMLParser):
     """Blocks of text and the tree of block elements around them."""
 
     def __init__(self, html: str | None):
         super().__init__(convert_charrefs=True)
         self.parents, self.paths, self.dropped = [-1], [""], [False]
+        self.suspect: dict[int, frozenset[str]] = {}
+        self.heads: list[int] = []
+        self.inline = False
         self.stack: list[tuple[str, int]] = [("", 0)]
         self.blocks: list[tuple[int, str, int]] = []
         self.text: list[str] = []
@@ -56,19 +90,10 @@ class Page(HTMLParser):
             self.blocks.append((self.stack[-1][1], text, self.linked))
         self.text, self.linked = [], 0
 
-    def _beside(self, tag: str, attrs: dict[str, str | None]) -> bool:
+    def _never_text(self, tag: str, attrs: dict[str, str | None]) -> bool:
         if tag in DROPPED or tag == "header" and not any(t == "article" for t, _ in self.stack):
             return True
-        if tag in ("html", "body", "main"):
-            return False
-        for name in ("class", "id", "role"):
-            for value in (attrs.get(name) or "").lower().split():
-                words = _NAMES.findall(value)
-                if not BESIDE.isdisjoint(words) and not {"has", "with", "no"} & set(words):
-                    return True
-                if words[-1:] == ["header"] and words[:1] in (["site"], ["page"], ["header"]):
-                    return True
-        return "hidden" in attrs or attrs.get("aria-hidden") == "true"
+        return tag not in ("html", "body", "main") and ("hidden" in attrs or attrs.get("aria-hidden") == "true")
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
@@ -77,9 +102,16 @@ class Page(HTMLParser):
         if tag in EMPTY:
             self.text.append(" " if tag in ("br", "hr", "img") else "")
             return
-        # an inline element matters only if it is to be dropped, or inside such an element, to pair the end tags
-        if tag not in BLOCKS and tag not in DROPPED and not self.dropped[parent] and not (own and self._beside(tag, own)):
-            return
+        names = frozenset()
+        if own and tag not in ("html", "body", "main", "article"):
+            names = names.union(*[_suspect_names(own[a]) for a in ("class", "id", "role") if own.get(a)])
+        # an inline element matters only if it may be dropped, or inside one of its kind, to pair the end tags
+        if tag not in BLOCKS and tag not in DROPPED:
+            if not names and not (own and self._never_text(tag, own)):
+                if self.inline and any(t == tag for t, _ in self.stack):
+                    self.stack.append((tag, parent))
+                return
+            self.inline = True
         self._end_block()
         if tag in BLOCKS:
             self._close("p", ("article", "section", "div", "td", "li", "blockquote", "button"))
@@ -91,13 +123,18 @@ class Page(HTMLParser):
         name = (own.get("class") or _NUMBERS.sub("#", own.get("id") or "")).lower().split()
         self.parents.append(parent)
         self.paths.append(f"{self.paths[parent]}/{tag}{'.' + _LONG.sub('#', name[0]) if name else ''}")
-        self.dropped.append(self.dropped[parent] or self._beside(tag, own))
+        self.dropped.append(self.dropped[parent] or self._never_text(tag, own))
         self.stack.append((tag, len(self.parents) - 1))
+        if names:
+            self.suspect[len(self.parents) - 1] = names
+        if tag in ("h1", "main"):
+            self.heads.append(len(self.parents) - 1)
 
     def _close(self, tag: str, bounds: tuple[str, ...] = ()) -> None:
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i][0] == tag:
-                self._end_block()
+                if self.stack[-1][1] != self.stack[i - 1][1]:
+                    self._end_block()
                 del self.stack[i:]
                 return
             if self.stack[i][0] in bounds:
@@ -106,7 +143,7 @@ class Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.link = 0
-        elif any(t == tag for t, _ in self.stack):
+        if any(t == tag for t, _ in self.stack):
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
@@ -114,29 +151,67 @@ class Page(HTMLParser):
             self.text.append(data)
             self.linked += self.link * len(data)
 
-    def best(self) -> tuple[int, int]:
-        """The innermost element with four fifths of the prose, and the number of characters it holds."""
+    def _tag(self, node: int) -> str:
+        return self.paths[node].rpartition("/")[2].partition(".")[0]
+
+    def _held(self, out: list[bool]) -> list[int]:
+        """Characters of prose in each element, without those left out."""
         held = [0] * len(self.parents)
         for node, text, linked in self.blocks:
-            held[node] += max(0, len(text) - 2 * linked)
+            if not out[node]:
+                held[node] += max(0, len(text) - 2 * linked)
         for node in range(len(held) - 1, 0, -1):
             held[self.parents[node]] += held[node]
+        return held
+
+    def left_out(self, path: str | None = None) -> list[bool]:
+        """For each element, whether it is side matter; elements on ``path`` are not."""
+        out = [False] * len(self.parents)
+        if not self.suspect:
+            return out
+        start = min(self.suspect)  # what comes before stays
+        headed = set()
+        for node in self.heads:
+            while node > 0 and node not in headed:
+                headed.add(node)
+                node = self.parents[node]
+        kept: set[str] = set()
+        for lengthy in (True, False):  # what is left after lengthy side matter is the measure for the rest
+            held, sums, above = self._held(out), Counter(), [frozenset()] * len(out)
+            for node in range(start, len(out)):
+                above[node] = above[self.parents[node]]
+                if names := self.suspect.get(node):
+                    for name in names - above[node]:
+                        if _kind(name)[0] == lengthy and (not lengthy or node in headed):
+                            sums[name] += held[node]
+                    above[node] |= names
+            kept |= {name for name, n in sums.items() if 2 * n > held[0] and (n >= ARTICLE_CHARS or not _kind(name)[1])}
+            for node in range(start, len(out)):
+                out[node] = out[self.parents[node]]
+                if not out[node] and node in self.suspect and not f"{path or ''}/".startswith(self.paths[node] + "/"):
+                    out[node] = any(_kind(name)[0] or not lengthy for name in self.suspect[node] - kept)
+        return out
+
+    def best(self, out: list[bool] | None = None) -> tuple[int, int]:
+        """The innermost element with four fifths of the prose, and the number of characters it holds."""
+        held = self._held(self.left_out() if out is None else out)
         node = 0
         for child in range(1, len(held)):  # children come after their parents
             if self.parents[child] == node and held[child] and 5 * held[child] >= 4 * held[0]:
                 node = child
-        while self.paths[node].rpartition("/")[2].partition(".")[0] in ("p", "h1", "h2", "h3", "pre", "li"):
+        while self._tag(node) in ("p", "h1", "h2", "h3", "pre", "li"):
             node = self.parents[node]  # a single paragraph is no container
         return node, held[node]
 
     def text_in(self, path: str | None) -> str:
         """Text of all elements at a path, or of the best container if none has text."""
-        inside = [False] * len(self.parents)
+        inside, out = [False] * len(self.parents), self.left_out(path)
         for node in range(len(inside)):
             inside[node] = self.paths[node] == path or node > 0 and inside[self.parents[node]]
-        found = [text for node, text, _ in self.blocks if inside[node]]
+        found = [text for node, text, _ in self.blocks if inside[node] and not out[node]]
         if not found and path is not None:
-            return self.text_in(self.paths[self.best()[0]]) if self.blocks and path != self.paths[self.best()[0]] else ""
+            own = self.paths[self.best()[0]]
+            return self.text_in(own) if self.blocks and path != own else ""
         return "\n".join(found)
 
 

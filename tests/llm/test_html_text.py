@@ -23,6 +23,28 @@ def test_layouts():
     assert html_text.Page("plain text &amp more").text_in("/html") == "plain text & more"
 
 
+def own_text(html):
+    page = html_text.Page(html)
+    return page.text_in(page.paths[page.best()[0]])
+
+
+def test_names_alone_drop_no_article():
+    body = "<p>" + PROSE[1] + "</p><p>It <i>rained</i> on.</p>"
+    want = PROSE[1] + "\nIt rained on."
+    for start, end in (("<article class='post category-social'>", "</article>"), ("<article class='post tag-search'>", "</article>"),
+                       ("<div class='post category-comments'>", "</div>"), ("<div class='elementor-widget-text-editor'>", "</div>"),
+                       ("<div class=right-sidebar><h1>", "</h1></div>")):
+        assert own_text(HEAD + start + body + end + TAIL).split("\n")[-2:] == want.split("\n")
+    parts = "".join(f"<div class='elementor-widget elementor-widget-text'><p>{x}</p></div>" for x in PROSE)
+    share = "<div class='elementor-widget elementor-widget-share'>Send it</div>"
+    assert own_text(HEAD + parts + share + TAIL).split("\n") == [x.replace("&amp;", "&") for x in PROSE]
+    # side matter that is longer than the article stays out, a short article on the host's path stays in
+    long = "<p>" + "We all liked this one a lot. " * 40 + "</p>"
+    assert own_text(f"<div class=post>{body}</div><div class=comments>{long}</div>") == want
+    assert html_text.Page(f"<div class=share-box>Brief.</div><div class=x><p>{PROSE[1]}</p></div>").text_in("/div.share-box") == "Brief."
+    assert own_text(f"<div><p>One <a class=popup href=x>two</a> {PROSE[1]}</p></div>").endswith(PROSE[1])
+
+
 def test_host_vote_finds_short_articles(spark):
     rng = random.Random(2)
     rows = []
