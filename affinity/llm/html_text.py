@@ -3,7 +3,8 @@
 Every page names the container that holds most of its prose: the innermost element with at least
 four fifths of it, menus, notices and the like left out. It votes for that element's path, written
 with tags and generalised classes. The votes are counted per host, and each page is read again with
-its host's winning path; a page without such an element uses its own best container.
+its host's winning path; a page with little or nothing there uses its own best container. Titles,
+leads and closing lines around the container belong to the text.
 
 Names such as "share" or "widget" only make an element a suspect: it stays when it holds most of the
 page's prose or lies on the winning path.
@@ -39,7 +40,9 @@ share sharing sidebar signup skip social sponsor sponsored subscribe subscriptio
 #: Those of them whose elements can be longer than the article; they stay only around the page's h1 or main element.
 LENGTHY = frozenset("""comment comments commentlist complementary consent contentinfo cookie cookies disqus gdpr related replies reply
 respond sidebar""".split())
-#: Characters of prose from which an element counts as an article against its name; notices are shorter.
+#: Elements of running text, which belong to the article beside them.
+PROSE = frozenset("blockquote center dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+#: Characters of prose from which an element counts as an article against its name or its host's vote; notices are shorter.
 ARTICLE_CHARS = 500
 _NAMES = re.compile(r"[a-z]+")
 _NUMBERS, _LONG = re.compile(r"\d+"), re.compile(r"\d{3,}")
@@ -203,16 +206,62 @@ class Page(HTMLParser):
             node = self.parents[node]  # a single paragraph is no container
         return node, held[node]
 
-    def text_in(self, path: str | None) -> str:
-        """Text of all elements at a path, or of the best container if none has text."""
-        inside, out = [False] * len(self.parents), self.left_out(path)
+    def _with_surroundings(self, path: str, out: list[bool]) -> list[bool]:
+        """Elements at a path and in the article around them.
+
+        That is the enclosing article, or else main element, and from there the highest element that
+        adds nothing but running text.
+        """
+        inside = [False] * len(self.parents)
         for node in range(len(inside)):
             inside[node] = self.paths[node] == path or node > 0 and inside[self.parents[node]]
-        found = [text for node, text, _ in self.blocks if inside[node] and not out[node]]
-        if not found and path is not None:
-            own = self.paths[self.best()[0]]
-            return self.text_in(own) if self.blocks and path != own else ""
-        return "\n".join(found)
+        if not any(inside[node] and not out[node] for node, _, _ in self.blocks):
+            return [False] * len(inside)
+        tops = {node for node in range(len(inside)) if inside[node] and (node == 0 or not inside[self.parents[node]])}
+        around: dict[str, set[int]] = {"article": set(), "main": set()}
+        for node in tops:
+            while node > 0:
+                if self._tag(node) in around:
+                    around[self._tag(node)].add(node)
+                node = self.parents[node]
+        tops |= around["article"] or around["main"]
+        # elements with text that is neither inside nor running text, and all elements around them
+        inside, other = [False] * len(inside), [False] * len(inside)
+        for node in range(len(inside)):
+            inside[node] = node in tops or node > 0 and inside[self.parents[node]]
+        added = [False] * len(inside)
+        for node, text, linked in self.blocks:
+            if not inside[node] and not out[node]:
+                while self._tag(node) in PROSE:
+                    node = self.parents[node]
+                    other[node] |= 2 * linked > len(text)
+                added[node] = True
+                other[node] |= 2 * linked > len(text)
+        # running text counts for the element it stands in; that element must hold the container, too
+        holds = [node in tops for node in range(len(inside))]
+        for node in range(len(inside) - 1, 0, -1):
+            holds[self.parents[node]] |= holds[node]
+        for node in range(len(inside) - 1, 0, -1):
+            other[node] |= added[node] and not holds[node]
+            other[self.parents[node]] |= other[node]
+        for node in range(len(inside)):
+            inside[node] |= holds[node] and added[node] and not other[node] or node > 0 and inside[self.parents[node]]
+        return inside
+
+    def text_in(self, path: str | None) -> str:
+        """Text of the article at a path, or at the best container if that holds an article and the path next to nothing."""
+        if path is None or not self.blocks:
+            return ""
+        out = self.left_out(path)
+        inside = self._with_surroundings(path, out)
+        there = sum(max(0, len(text) - 2 * linked) for node, text, linked in self.blocks if inside[node] and not out[node])
+        most = sum(len(text) for _, text, _ in self.blocks)
+        if not any(inside) or most >= ARTICLE_CHARS and most > 5 * there:
+            own_out = self.left_out()
+            own, held = self.best(own_out)
+            if not any(inside) or held >= ARTICLE_CHARS and held > 5 * there:
+                out, inside = own_out, self._with_surroundings(self.paths[own], own_out)
+        return "\n".join(text for node, text, _ in self.blocks if inside[node] and not out[node])
 
 
 def _votes(html: Column) -> Column:

@@ -45,6 +45,19 @@ def test_names_alone_drop_no_article():
     assert own_text(f"<div><p>One <a class=popup href=x>two</a> {PROSE[1]}</p></div>").endswith(PROSE[1])
 
 
+def test_titles_leads_and_ends_belong_to_the_article():
+    long = " ".join([PROSE[1]] * 20)
+    parts = f"<h1>Title</h1><p>Lead</p><div class=entry-content><p>{long}</p></div><p>End</p>"
+    legal = "<div class=x1><p>All prices include tax.</p></div>"
+    for before, after in (("<article>", "</article>"), ("<main>", "</main>"), ("<div id=content>", "</div>"),
+                          ("<main><h1>Title</h1><article>", "</article></main>")):
+        want = ["Title"] * (before + parts).count("<h1>") + ["Lead", long, "End"]
+        page = HEAD + before + parts + after + legal + TAIL
+        assert own_text(page).split("\n") == want
+        # the host's path holds next to nothing here
+        assert html_text.Page(page).text_in("/html/body/div.x1").split("\n") == want
+
+
 def test_host_vote_finds_short_articles(spark):
     rng = random.Random(2)
     rows = []
