@@ -43,6 +43,17 @@ SENTENCES = {
                    "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "cc-by-4": ["Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0.",
                 "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "gpl-2-only-terms": ["This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                         "Public License version 2 as published by the Free Software Foundation."],
+    "lgpl-2-terms": ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library "
+                     "General Public License as published by the Free Software Foundation; either version 2 of the License, or (at "
+                     "your option) any later version."],
+    **{f"{name}-terms": [f"This {thing} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} "
+                         f"General Public License as published by the Free Software Foundation, either version {version} of the "
+                         "License, or (at your option) any later version." for thing in ("program", "library")]
+       for name, kind, version in (("lgpl-2.1", "Lesser", "2.1"), ("lgpl-3", "Lesser", "3"), ("agpl-3", "Affero", "3"))},
+    "mpl-2-terms": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "unlicense-terms": ["This is free and unencumbered software released into the public domain."],
     "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
                   "the following conditions are met:"],
     "bsd-source": ["Redistributions of source code must retain the above copyright notice, this list of conditions and the "
@@ -66,26 +77,83 @@ RULES = [
     ("GPL-3.0-or-later", ["gpl-3-terms"]),
     ("GPL-3.0-only", ["gpl-3-notice"]),
     ("GPL-2.0-or-later", ["gpl-2-terms"]),
+    ("GPL-2.0-only", ["gpl-2-only-terms"]),
+    ("LGPL-2.0-or-later", ["lgpl-2-terms"]),
+    ("LGPL-2.1-or-later", ["lgpl-2.1-terms"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-terms"]),
+    ("AGPL-3.0-or-later", ["agpl-3-terms"]),
+    ("MPL-2.0", ["mpl-2-terms"]),
+    ("Unlicense", ["unlicense-terms"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
     ("CC-BY-4.0", ["cc-by-4"]),
 ]
 
+#: Licences that notices and SPDX tags name: the sentence identifier, and the names besides the SPDX identifier.
+NAMED = {
+    "MIT": ("mit-notice", ["MIT License"]),
+    "ISC": ("isc-notice", ["ISC License"]),
+    "Apache-2.0": ("apache-2-notice", ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"]),
+    "BSD-2-Clause": ("bsd-2-notice", ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"]),
+    "BSD-3-Clause": ("bsd-3-notice", ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"]),
+    "MPL-2.0": ("mpl-2-notice", ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "Mozilla Public License, v. 2.0"]),
+    "EPL-2.0": ("epl-2-notice", ["Eclipse Public License, version 2.0", "Eclipse Public License 2.0", "Eclipse Public License v. 2.0"]),
+    "BSL-1.0": ("bsl-1-notice", ["Boost Software License, Version 1.0", "Boost Software License 1.0"]),
+    "Zlib": ("zlib-notice", ["zlib License"]),
+    "Unlicense": ("unlicense-notice", []),
+    "CC0-1.0": ("cc0-1", ["CC0", "CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal", "Creative Commons CC0 1.0 Universal License"]),
+    "MIT OR Apache-2.0": ("mit-or-apache-2", ["Apache-2.0 OR MIT"]),
+    "GPL-2.0-only WITH Linux-syscall-note": ("gpl-2-syscall", ["GPL-2.0 WITH Linux-syscall-note"]),
+}
+for _version in ("4.0", "3.0"):
+    for _kind, _words in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                          ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                          ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+        _long = f"Creative Commons {_words} {_version}"
+        NAMED[f"CC-{_kind}-{_version}"] = (f"cc-{_kind.lower()}-{_version[0]}", [
+            f"{_long} International License", f"{_long} Unported License", f"{_long} License", f"a {_long} International License",
+            f"a {_long} Unported License", f"a {_long} License"])
+for _short, _words, _version in (("GPL", "", "2"), ("GPL", "", "3"), ("LGPL", "Lesser ", "2.1"), ("LGPL", "Lesser ", "3"), ("AGPL", "Affero ", "3")):
+    _full = _version if "." in _version else _version + ".0"
+    _names = [f"{_name}{_part}{_v}" for _name in (f"GNU {_words}General Public License", f"GNU {_short}", _short)
+              for _part in (" version ", " v", "v") for _v in sorted({_version, _full})] + [f"{_short}-{_full}"]
+    NAMED[f"{_short}-{_full}-only"] = (f"{_short.lower()}-{_version}-notice", [*_names, *[f"{_n} only" for _n in _names]])
+    NAMED[f"{_short}-{_full}-or-later"] = (f"{_short.lower()}-{_version}-later", [
+        f"{_short}-{_full}+", *[f"{_n} or {_later}" for _n in _names for _later in ("later", "any later version", "(at your option) any later version")]])
+for _licence, (_id, _names) in NAMED.items():
+    SENTENCES.setdefault(_id, []).extend(
+        f"{_start}{_name}" for _name in [_licence, *_names] for _start in ("Licensed under the ", "SPDX-License-Identifier: "))
+    if (_licence, [_id]) not in RULES:
+        RULES.append((_licence, [_id]))
+
 #: Every known sentence has one of these; texts without any need no further look.
-CUES = r"(?i)licen[sc]|permission|redistribution|copyright"
-SENTENCE_END = r"(?<=[.!?:])\s+(?![a-z])"
+CUES = r"(?i)licen[sc]|permission|redistribution|copyright|unencumbered|(?:released|distributed|available)\s+under"
+#: The colon of an SPDX tag and the point of "v. 2.0" end no sentence.
+SENTENCE_END = r"(?<=[.!?:])(?<!(?i:SPDX-License-Identifier:))(?<![ (][vV]\.)\s+(?![a-z])"
 #: An end of line, with the sign that opens each line of a comment.
 LINE_END = r"[ \t]*[\r\n]+[ \t]*(?:[*#;/-]+[ \t]*)?"
 
 
+#: How notices begin before the licence's name.
+NOTICE = (r"^(?:this (?:work|project|software|program|library|package|file|code|repository) is )?"
+          r"(?:licensed|released|distributed|available|made available) under (?:the terms of )?(?:the )?")
+
+
 def normalise(sentence: str) -> str:
-    """Lower case, and one space for whatever is neither letter nor digit."""
-    return re.sub(r"[^\w]+", " ", sentence.lower(), flags=re.ASCII).strip()
+    """Lower case, one space for whatever is neither letter nor digit, and one beginning for all notices."""
+    words = re.sub(r"[^\w]+", " ", re.sub(r"(?<=\.\d)\+", " or later", sentence.lower()), flags=re.ASCII).strip()
+    return re.sub(NOTICE, "licensed under ", words)
 
 
 def _known(sentences: Column) -> Column:
     """Each sentence's identifier, an empty string for unknown ones; numbers of clauses are left out."""
-    known = F.create_map(*[F.lit(x) for name, forms in SENTENCES.items() for form in forms for x in (normalise(form), name)])
-    clean = F.transform(sentences, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^a-z0-9_]+", " ")))
+    forms = {normalise(form): name for name, forms in SENTENCES.items() for form in forms}
+    known = F.create_map(*[F.lit(x) for pair in forms.items() for x in pair])
+
+    def plain(s: Column) -> Column:
+        words = F.trim(F.regexp_replace(F.regexp_replace(F.lower(s), r"(?<=\.\d)\+", " or later"), r"[^a-z0-9_]+", " "))
+        return F.regexp_replace(words, NOTICE, "licensed under ")
+
+    clean = F.transform(sentences, plain)
     return F.transform(F.filter(clean, lambda s: s.rlike("[a-z]")), lambda s: F.coalesce(F.try_element_at(known, s), F.lit("")))
 
 

@@ -32,3 +32,24 @@ def test_rules(spark):
     for r in got:
         assert r.licenses == (cases[r.doc_id][1] if r.doc_id else ["MIT"]), r
     assert licenses.find_licenses(df.limit(0)).collect() == []
+
+
+def test_every_form_is_found(spark):
+    forms = [(name, form) for name, forms in licenses.SENTENCES.items() for form in forms]
+    rows = [(i, f"Some words.\n// {form}\nMore words.") for i, (_, form) in enumerate(forms)]
+    for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        assert r.sentence_ids == [forms[r.doc_id][0]], forms[r.doc_id]
+
+
+def test_common_notices_and_tags(spark):
+    cases = {
+        "/* SPDX-License-Identifier: MIT */": "MIT", "# SPDX-License-Identifier: GPL-2.0+\nimport os": "GPL-2.0-or-later",
+        "SPDX-License-Identifier: GPL-2.0": "GPL-2.0-only", "// SPDX-License-Identifier: (MIT OR Apache-2.0)": "MIT OR Apache-2.0",
+        "SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1-or-later", "Released under CC0 1.0 Universal.": "CC0-1.0",
+        "This work is licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0", "This software is released under the GPLv2.": "GPL-2.0-only",
+        "Distributed under the terms of the BSD 3-Clause License.": "BSD-3-Clause", "Licensed under the AGPL-3.0.": "AGPL-3.0-only",
+        "This project is licensed under the GNU General Public License v3.0 or later.": "GPL-3.0-or-later",
+        licenses.SENTENCES["mpl-2-terms"][0]: "MPL-2.0", licenses.SENTENCES["unlicense-terms"][0]: "Unlicense",
+    }
+    got = licenses.find_licenses(spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.licenses for r in got} == {i: [x] for i, x in enumerate(cases.values())}
