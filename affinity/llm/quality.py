@@ -1,11 +1,11 @@
 """Quality rules whose cut-offs come with a guarantee on good documents.
 
-Each rule rejects a document when one measure of its text exceeds a cut-off. The cut-off is chosen
+Each rule rejects a document when one measure of its text exceeds a cut-off. The cut-offs are chosen
 per stratum (language) on labelled documents, among those for which an exact binomial test shows
-that at most a stated share of good documents is rejected. Cut-offs of a rule are tested from the
-mildest to the strictest and the first failure ends the sequence, so that sequence needs no
-correction; the error level is divided among all rules and strata. A stratum with too few labels to
-prove anything gets no cut-off.
+that at most a stated share of good documents is rejected by any rule. The rules are tested together,
+in one sequence from mild to strict cut-offs whose order depends on bad documents only. The first
+failure ends it, so the sequence needs no correction; the error level is divided among the strata
+alone. A stratum with too few labels to prove anything gets no cut-off.
 """
 
 from __future__ import annotations
@@ -92,36 +92,55 @@ def binomial_tail(k: int, n: int, p: float) -> float:
     return float(min(1.0, np.exp(logs).sum()))
 
 
+def _strictest_proven(cells: np.ndarray, good: np.ndarray, bad: np.ndarray, max_rejected: float, level: float) -> np.ndarray:
+    """The strictest cut-offs of all rules, in steps, that lose at most ``max_rejected`` of the good documents.
+
+    ``cells`` has a row for each combination of measures and a column for each rule; ``good`` and
+    ``bad`` count its documents. Each move lowers the cut-off that catches most new bad documents a step.
+    """
+    at = np.full(cells.shape[1], STEPS)
+    while (left := bad * (cells <= at).all(axis=1)).any():
+        moves = []
+        for rule in range(len(at)):
+            caught = np.cumsum(np.bincount(cells[:, rule], left, STEPS + 1)[::-1])[::-1]  # in a cell or above it
+            moves += [(caught[cell + 1] / (at[rule] - cell), rule, cell) for cell in range(at[rule])]
+        rate, rule, cell = max(moves)
+        if not rate:  # what is left has the lowest value of every measure
+            break
+        after = at.copy()
+        after[rule] = cell
+        lost = int(good[(cells > after).any(axis=1)].sum())
+        if binomial_tail(lost, int(good.sum()), max_rejected) > level:
+            break
+        at = after
+    return at
+
+
 def choose_cutoffs(labelled: DataFrame, max_rejected: float = 0.02, error: float = 0.05) -> DataFrame:
     """(stratum, rule, cutoff): cut-offs that are proven on good documents, at most one a rule and stratum.
 
     ``labelled``: stratum, good (boolean) and one column for each rule. With probability
     1 - ``error``, no stratum loses more than the share ``max_rejected`` of its good documents to
-    all rules together. Of the proven cut-offs, the one counts that rejects most bad documents
-    beyond the good ones it costs; a rule that costs more than it catches gets none.
+    all rules together. Cut-offs milder than proven ones are proven, too. Of these, each rule takes the
+    one that rejects most bad documents beyond the good ones it costs; a rule that costs more than it
+    catches gets none.
     """
-    cells = labelled.select("stratum", "good", F.explode(F.map_from_arrays(
-        F.array(*map(F.lit, RULES)),
-        F.array(*[F.ceil(F.col(r) * STEPS).cast("int") for r in RULES]))).alias("rule", "cell"))
-    counts = scratch_table(cells.groupBy("stratum", "rule", "cell").agg(
+    cells = labelled.select("stratum", "good", *[F.ceil(F.col(r) * STEPS).cast("int").alias(r) for r in RULES])
+    counts = scratch_table(cells.groupBy("stratum", *RULES).agg(
         F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")), "rule_counts")
-    level = error / (len(RULES) * max(1, counts.select("stratum").distinct().count()))
+    level = error / max(1, counts.select("stratum").distinct().count())
 
     def best(rows: pd.DataFrame) -> pd.DataFrame:
-        good, bad = np.zeros(STEPS + 1, np.int64), np.zeros(STEPS + 1, np.int64)
-        good[rows["cell"]], bad[rows["cell"]] = rows["good"], rows["bad"]
-        lost = caught = gain = 0
-        cutoff = None
-        for cell in range(STEPS - 1, -1, -1):  # a cut-off at cell / STEPS rejects all cells above it
-            lost, caught = lost + int(good[cell + 1]), caught + int(bad[cell + 1])
-            if binomial_tail(lost, int(good.sum()), max_rejected / len(RULES)) > level:
-                break
-            if caught - lost > gain:
-                gain, cutoff = caught - lost, cell / STEPS
-        found = rows[["stratum", "rule"]].head(0 if cutoff is None else 1)
-        return found.assign(cutoff=[cutoff] * len(found)).astype({"cutoff": "float64"})
-
-    return counts.groupBy("stratum", "rule").applyInPandas(best, "stratum string, rule string, cutoff double")
+        cells, good, bad = rows[list(RULES)].to_numpy(), rows["good"].to_numpy(), rows["bad"].to_numpy()
+        found = []
+        for i, (rule, strictest) in enumerate(zip(RULES, _strictest_proven(cells, good, bad, max_rejected, level))):
+            gains = [(int((bad - good)[cells[:, i] > cell].sum()), cell) for cell in range(strictest, STEPS)]
+            gain, cell = max(gains, default=(0, 0))
+            if gain > 0:
+                found.append((rows["stratum"].iloc[0], rule, cell / STEPS))
+        return pd.DataFrame(found, columns=["stratum", "rule", "cutoff"]).astype({"cutoff": "float64"})
+
+    return counts.groupBy("stratum").applyInPandas(best, "stratum string, rule string, cutoff double")
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",

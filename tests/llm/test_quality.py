@@ -51,3 +51,11 @@ def test_a_rule_acts_only_where_labels_prove_it(spark):
     assert all(r[0] for r in quality.quality_verdicts(docs.where("doc_id < 5000"), labels.limit(0))
                .select("quality.kept").collect())
     assert quality.quality_verdicts(docs.limit(0), labels).collect() == []
+
+
+def test_few_labels_prove_cutoffs_of_all_rules_together(spark):
+    rows = [(lang, i >= 40, 0.9 if i < 30 else 0.0, 0.1 * (i % 2), 0.7 if 20 <= i < 40 else 0.0)
+            for lang, n in (("a", 300), ("b", 300), ("c", 300), ("d", 200)) for i in range(n)]
+    labelled = spark.createDataFrame(rows, "stratum string, good boolean, symbol_share double, repeat_share double, dup_line_share double")
+    got = {(r.stratum, r.rule) for r in quality.choose_cutoffs(labelled).collect()}
+    assert got == {(lang, rule) for lang in "abc" for rule in ("symbol_share", "dup_line_share")}
