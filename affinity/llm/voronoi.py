@@ -43,15 +43,15 @@ def _to_cells(pivots: np.ndarray):
     return cell
 
 
-def _needed_cells(pivots: np.ndarray, counts: np.ndarray, radii: np.ndarray, wanted: int):
-    """Cells that can hold one of the best ``wanted`` vectors of a query."""
+def _needed_cells(pivots: np.ndarray, counts: np.ndarray, radii: np.ndarray):
+    """Cells that can hold one of the best vectors of a query, as many as its second column says."""
     @F.pandas_udf("array<int>")
-    def needed(packed: pd.Series) -> pd.Series:
-        rows = _matrix(packed)
+    def needed(packed: pd.Series, wanted: pd.Series) -> pd.Series:
+        rows, wanted = _matrix(packed), wanted.to_numpy()
         centre, spread = rows @ pivots.T, np.linalg.norm(rows, axis=1)[:, None] * radii * (1 + 1e-9) + 1e-6
         low = centre - spread
         order = np.argsort(-low, axis=1)
-        enough = (np.cumsum(counts[order], axis=1) >= wanted).argmax(axis=1)
+        enough = (np.cumsum(counts[order], axis=1) >= wanted[:, None]).argmax(axis=1)
         beat = np.take_along_axis(low, order, axis=1)[np.arange(len(rows)), enough]
         beat[counts.sum() < wanted] = -np.inf
         return pd.Series([np.flatnonzero(n & (counts > 0)).astype("int32") for n in centre + spread >= beat[:, None]])
@@ -104,7 +104,10 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 10, pivots:
                                             F.lit(0).cast("long").alias("score")))
     own = scratch_table(plain(data).where(F.size("vec") == length).select("id", packed("vec").alias("vec")), "vectors")
     asked = plain(queries).where(F.size("vec") == length).groupBy("id").agg(F.min("vec").alias("vec"))
-    asked = asked.select("id", packed("vec").alias("vec"))
+    # a query's own rows are no candidates, but the cells' numbers include them
+    repeats = own.select("id").join(asked.select("id"), "id").groupBy("id").agg(F.count("*").alias("repeats"))
+    asked = asked.join(repeats, "id", "left").select(
+        "id", packed("vec").alias("vec"), (F.lit(k) + F.coalesce("repeats", F.lit(0))).alias("wanted"))
 
     points = choose_pivots(own, pivots)
     data_cells = own.withColumn("at", _to_cells(points)("vec")).select("id", "vec", "at.*")
@@ -113,7 +116,7 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 10, pivots:
         counts[r.cell], radii[r.cell] = r.n, r.radius  # one row for each pivot
     query_cells = scratch_table(
         asked.withColumn("at", _to_cells(points)("vec"))
-        .select("id", "vec", F.col("at.cell").alias("team"), _needed_cells(points, counts, radii, k + 1)("vec").alias("cells")), "queries")
+        .select("id", "vec", F.col("at.cell").alias("team"), _needed_cells(points, counts, radii)("vec", "wanted").alias("cells")), "queries")
     # at most pivots x pivots rows
     needs = [(r.team, r.cell, r.n) for r in query_cells.select("team", F.explode("cells").alias("cell"))
              .groupBy("team", "cell").agg(F.count("*").alias("n")).collect()]

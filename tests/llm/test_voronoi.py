@@ -31,3 +31,12 @@ def test_small_and_empty_tables(spark):
     assert [tuple(r) for r in top_inner_products(data.where("vec_id = 1"), data).collect()] == [(1, 1, 2, 11)]
     assert top_inner_products(data.limit(0), data).collect() == []
     assert top_inner_products(data, data.limit(0)).collect() == []
+
+
+def test_repeated_rows_of_a_query_hide_no_neighbours(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.integers(-50, 51, 3).tolist()) for i in range(200)] + [(500, [9000, 9000, 9000])] * 15
+    data = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    want = sorted((-9000 * sum(v), i) for i, v in rows[:200])[:10]
+    got = top_inner_products(data.where("vec_id = 500"), data).orderBy("rank").collect()
+    assert [(-r.score, r.vec_id) for r in got] == want
