@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.llm import bpe, chat, html_text, licenses, mixing, quality, simhash, toxicity, voronoi, warc
+from affinity.session import scratch_table
+from affinity.llm import bpe, chat, html_text, language, lexical, licenses, mixing, quality, repair, simhash, toxicity, voronoi, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -101,3 +102,39 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _table(spark, tables_dir, "pages")
     records = warc.read_archives(warc.write_archives(pages, warc.archive_folder(pages)))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical.search(_table(spark, tables_dir, "benchmark"), _table(spark, tables_dir, "documents"))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What is wrong in each conversation's turns, and its cheapest repair as an audit and a digest of the result.
+
+    ``conversations``: conv_id; those without turns are listed too.
+    """
+    whole, rows = repair.repair(turns)
+    rows = scratch_table(rows, "edited")
+    counted = rows.groupBy("conv_id").agg(
+        F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn"), F.lit(0)).alias("gaps"),
+        *[F.count_if(F.col("fault") == fault).alias(fault) for fault in ("blank", "duplicate", "truncated")],
+        F.array_join(F.array_sort(F.collect_list(F.struct("place", "edits")))["edits"], "").alias("audit"))
+    said = F.struct("place", "i", F.concat_ws(":", "role", "text").alias("line"))
+    digests = repair.repaired_turns(rows).groupBy("conv_id").agg(
+        F.sha2(F.array_join(F.array_sort(F.collect_list(said))["line"], "\n"), 256).alias("repaired_sha256"))
+    found = conversations.select("conv_id").distinct().alias("c")
+    for part in (whole, counted, digests):
+        found = found.join(part.withColumnRenamed("conv_id", "_own"), F.col("c.conv_id").eqNullSafe(F.col("_own")), "left").drop("_own")
+    longs = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return found.select("conv_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in longs], F.coalesce("audit", F.lit("")).alias("audit"),
+                        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = language.learn(docs.where(~apart).select("text", "lang"))
+    return docs.select("doc_id", apart.alias("held_out"), language.identify(F.col("text"), model).alias("l")).select(
+        "doc_id", "held_out", F.col("l.lang").alias("lang_pred"), F.col("l.score").alias("score"))
