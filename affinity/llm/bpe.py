@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from collections import Counter
 from functools import lru_cache
 
 import ahocorasick
@@ -25,14 +26,16 @@ from pyspark.sql import functions as F
 
 #: How byte-level BPE splits a text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Only where a space stands between two other white-space characters can a word's start depend on more than the word.
-_SPACES = re.compile(r"\s \s")
+#: Only where a space stands behind white space, and before more of it or the end, can a word's start depend on more than the word.
+_SPACES = re.compile(r"\s (?:\s|\Z)")
 #: About the most entries of each cache; a full one starts anew.
 CACHE = 300_000
 #: Parts the words that pass through the automaton together; bytes end at 255.
 _GAP = chr(256)
 #: Stands for a word's start where a last token is asked for, and the base in which two tokens make one number.
 _START, _PAIR = (1 << 32) - 1, 1 << 32
+#: Rank of a merge that never comes.
+_NEVER = 1 << 60
 
 
 @lru_cache(maxsize=1)
@@ -62,9 +65,13 @@ class Codec:
         self.special = {t["content"]: t["id"] for t in tables["added_tokens"]}
         self.marks = re.compile("(" + "|".join(sorted(map(re.escape, self.special), key=len, reverse=True)) + ")") if self.special else None
         self.bytes_of = {i: token for token, i in self.ids.items()} | {i: s.encode() for s, i in self.special.items()}
+        self._trace_merges()
         self.tokens = ahocorasick.Automaton()
-        for token, i in self.ids.items():
-            self.tokens.add_word(token.decode("latin-1"), (len(token), i + 1))
+        # the automaton looks for a byte in the order in which bytes were added, so the commonest come first
+        common = Counter(token[j:j + 1] for token in self.ids for j in range(len(token)))
+        for token, i in sorted(self.ids.items(), key=lambda entry: -common[entry[0]]):
+            if i + 1 not in self.never:
+                self.tokens.add_word(token.decode("latin-1"), (len(token), i + 1))
         self.tokens.make_automaton()
         self.packed = {i + 1: np.array([i], "<u4").tobytes() for i in self.ids.values()}
         self.lengths = {i + 1: len(token) for token, i in self.ids.items()}
@@ -73,6 +80,41 @@ class Codec:
         self.words: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}
 
+    def _trace_merges(self) -> None:
+        """For each token, what stands at its left and right edge as it is merged, each with the rank of the merge that ends it.
+
+        ``never`` gets the tokens that other merges always forestall.
+        That settles which tokens may stand side by side, if every merge ranks behind those that made its parts and
+        no token is made in two ways, as training leaves them. Otherwise nothing is traced, and pairs are merged anew.
+        """
+        made = {a + b: rank for (a, b), rank in self.ranks.items()}
+        self.left, self.right, self.joins, self.never = {}, {}, {}, set()
+        if len(made) < len(self.ranks) or any(max(made.get(a, -1), made.get(b, -1)) > rank for (a, b), rank in self.ranks.items()):
+            return
+        for token, i in self.ids.items():
+            if token not in made:
+                self.left[i + 1] = self.right[i + 1] = [(i + 1, _NEVER)]
+        for (a, b), rank in self.ranks.items():
+            x, y, token = (self.ids[part] + 1 for part in (a, b, a + b))
+            self.joins[x * _PAIR + y] = rank
+            if x in self.never or y in self.never or self._joined(x, y) != rank:
+                self.never.add(token)
+            self.left[token] = [*self.left[x][:-1], (x, rank), (token, _NEVER)]
+            self.right[token] = [*self.right[y][:-1], (y, rank), (token, _NEVER)]
+
+    def _joined(self, x: int, y: int) -> int:
+        """Rank of the merge that joins two neighbours while their own merges run. Of equal ranks, the leftmost comes first."""
+        joins, left, right = self.joins, iter(self.right[x]), iter(self.left[y])
+        (a, end_a), (b, end_b) = next(left), next(right)
+        while True:
+            rank = joins.get(a * _PAIR + b, _NEVER)
+            if rank < end_a and rank <= end_b or end_a == end_b == _NEVER:
+                return rank
+            if end_a <= end_b:
+                a, end_a = next(left)
+            else:
+                b, end_b = next(right)
+
     def merge(self, word: bytes) -> list[bytes]:
         """Plain BPE: the merge of lowest rank first, leftmost first. For short words, to test pairs."""
         parts = [word[i:i + 1] for i in range(len(word))]
@@ -85,8 +127,12 @@ class Codec:
 
     def _compatible(self, pair: int) -> bool:
         """Whether BPE leaves the bytes of two tokens as these two; a single token counts as after a word's start."""
-        tokens = [self.bytes_of[x - 1] for x in divmod(pair, _PAIR) if x != _START]
-        fits = self.merge(b"".join(tokens)) == tokens
+        before, token = divmod(pair, _PAIR)
+        if self.left:
+            fits = before == _START or self._joined(before, token) == _NEVER
+        else:
+            tokens = [self.bytes_of[x - 1] for x in (before, token) if x != _START]
+            fits = self.merge(b"".join(tokens)) == tokens
         (self.fit if fits else self.unfit).add(pair)
         return fits
 
@@ -112,12 +158,12 @@ class Codec:
                     last[end] = token
         packed, lengths, out = self.packed, self.lengths, []
         for start, word in zip(starts, as_bytes):
-            end, ids = start + len(word), b""
+            end, ids = start + len(word), []
             while end > start:
                 token = last[end]
-                ids = packed[token] + ids
+                ids.append(packed[token])
                 end -= lengths[token]
-            out.append(ids)
+            out.append(b"".join(reversed(ids)))
         return out
 
     def _encode_pieces(self, pieces: list[list[str]]) -> list[bytes]:
