@@ -12,6 +12,7 @@ page's prose or lies on the winning path.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from functools import lru_cache
@@ -28,20 +29,20 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 footer form h1 h2 h3 h4 h5 h6 head header html legend li main menu nav ol p pre search section summary table tbody td tfoot th thead
 tr ul""".split())
 #: Elements whose content is never article text.
-DROPPED = frozenset("""aside audio button canvas datalist dialog footer form head iframe menu nav noscript object script search select
-style svg template textarea video""".split())
+DROPPED = frozenset("""aside audio button canvas datalist dialog footer head iframe label legend menu nav noscript object script search
+select style svg template textarea video""".split())
 #: Elements without an end tag.
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Words in a class, id or role that mark what may stand beside an article.
 BESIDE = frozenset("""ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments commentlist
-complementary consent contentinfo cookie cookies dialog disqus footer gdpr login masthead menu menubar modal nav navbar navigation
-newsletter notice notices notification overlay pagination pager popup promo promoted promotion related reply replies respond search
+complementary consent contentinfo cookie cookies dialog discussion disqus footer gdpr login masthead menu menubar modal nav navbar navigation
+newsletter notice notices notification overlay pagination pager popup promo promoted promotion related reply replies respond responses search
 share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar topbar widget widgets""".split())
 #: Those of them whose elements can be longer than the article; they stay only around the page's h1 or main element.
-LENGTHY = frozenset("""comment comments commentlist complementary consent contentinfo cookie cookies disqus gdpr related replies reply
-respond sidebar""".split())
+LENGTHY = frozenset("""comment comments commentlist complementary consent contentinfo cookie cookies discussion disqus gdpr related replies
+reply respond responses sidebar""".split())
 #: Elements of running text, which belong to the article beside them.
-PROSE = frozenset("blockquote center dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+PROSE = frozenset("blockquote center dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 header li ol p pre ul".split())
 #: Characters of prose from which an element counts as an article against its name or its host's vote; notices are shorter.
 ARTICLE_CHARS = 500
 _NAMES = re.compile(r"[a-z]+")
@@ -76,7 +77,7 @@ class Page(HTMLParser):
 
     def __init__(self, html: str | None):
         super().__init__(convert_charrefs=True)
-        self.parents, self.paths, self.dropped = [-1], [""], [False]
+        self.parents, self.steps, self.dropped = [-1], [""], [False]
         self.suspect: dict[int, frozenset[str]] = {}
         self.heads: list[int] = []
         self.inline = False
@@ -94,7 +95,7 @@ class Page(HTMLParser):
         self.text, self.linked = [], 0
 
     def _never_text(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        if tag in DROPPED or tag == "header" and not any(t == "article" for t, _ in self.stack):
+        if tag in DROPPED or tag == "header" and not any(t in ("article", "main") for t, _ in self.stack):
             return True
         return tag not in ("html", "body", "main") and ("hidden" in attrs or attrs.get("aria-hidden") == "true")
 
@@ -108,6 +109,8 @@ class Page(HTMLParser):
         names = frozenset()
         if own and tag not in ("html", "body", "main", "article"):
             names = names.union(*[_suspect_names(own[a]) for a in ("class", "id", "role") if own.get(a)])
+        if tag == "form":  # some servers wrap the whole page in one
+            names |= {f"form-{len(self.parents)}"}
         # an inline element matters only if it may be dropped, or inside one of its kind, to pair the end tags
         if tag not in BLOCKS and tag not in DROPPED:
             if not names and not (own and self._never_text(tag, own)):
@@ -125,7 +128,7 @@ class Page(HTMLParser):
         # long numbers, and all numbers of an id, name one page rather than a part of the layout
         name = (own.get("class") or _NUMBERS.sub("#", own.get("id") or "")).lower().split()
         self.parents.append(parent)
-        self.paths.append(f"{self.paths[parent]}/{tag}{'.' + _LONG.sub('#', name[0]) if name else ''}")
+        self.steps.append(tag + ("." + _LONG.sub("#", name[0]).replace("/", "") if name else ""))
         self.dropped.append(self.dropped[parent] or self._never_text(tag, own))
         self.stack.append((tag, len(self.parents) - 1))
         if names:
@@ -155,7 +158,24 @@ class Page(HTMLParser):
             self.linked += self.link * len(data)
 
     def _tag(self, node: int) -> str:
-        return self.paths[node].rpartition("/")[2].partition(".")[0]
+        return self.steps[node].partition(".")[0]
+
+    def path(self, node: int) -> str:
+        """An element's path, from the outermost element on."""
+        steps = []
+        while node >= 0:
+            steps.append(self.steps[node])
+            node = self.parents[node]
+        return "/".join(reversed(steps))
+
+    def _along(self, path: str) -> tuple[list[bool], list[bool]]:
+        """For each element, whether it lies on the way to a path, and whether it is one of those there."""
+        steps = path.split("/")
+        depth = [1] * len(self.parents)
+        for node in range(1, len(depth)):
+            before = depth[self.parents[node]]
+            depth[node] = before + 1 if 0 < before < len(steps) and self.steps[node] == steps[before] else 0
+        return [n > 0 for n in depth], [n == len(steps) for n in depth]
 
     def _held(self, out: list[bool]) -> list[int]:
         """Characters of prose in each element, without those left out."""
@@ -173,6 +193,7 @@ class Page(HTMLParser):
         if not self.suspect:
             return out
         start = min(self.suspect)  # what comes before stays
+        on_path = self._along(path)[0] if path else [False] * len(out)
         headed = set()
         for node in self.heads:
             while node > 0 and node not in headed:
@@ -191,7 +212,7 @@ class Page(HTMLParser):
             kept |= {name for name, n in sums.items() if 2 * n > held[0] and (n >= ARTICLE_CHARS or not _kind(name)[1])}
             for node in range(start, len(out)):
                 out[node] = out[self.parents[node]]
-                if not out[node] and node in self.suspect and not f"{path or ''}/".startswith(self.paths[node] + "/"):
+                if not out[node] and node in self.suspect and (not on_path[node] or self._tag(node) == "form"):
                     out[node] = any(_kind(name)[0] or not lengthy for name in self.suspect[node] - kept)
         return out
 
@@ -212,9 +233,9 @@ class Page(HTMLParser):
         That is the enclosing article, or else main element, and from there the highest element that
         adds nothing but running text.
         """
-        inside = [False] * len(self.parents)
-        for node in range(len(inside)):
-            inside[node] = self.paths[node] == path or node > 0 and inside[self.parents[node]]
+        inside = self._along(path)[1]
+        for node in range(1, len(inside)):
+            inside[node] |= inside[self.parents[node]]
         if not any(inside[node] and not out[node] for node, _, _ in self.blocks):
             return [False] * len(inside)
         tops = {node for node in range(len(inside)) if inside[node] and (node == 0 or not inside[self.parents[node]])}
@@ -260,7 +281,7 @@ class Page(HTMLParser):
             own_out = self.left_out()
             own, held = self.best(own_out)
             if not any(inside) or held >= ARTICLE_CHARS and held > 5 * there:
-                out, inside = own_out, self._with_surroundings(self.paths[own], own_out)
+                out, inside = own_out, self._with_surroundings(self.path(own), own_out)
         return "\n".join(text for node, text, _ in self.blocks if inside[node] and not out[node])
 
 
@@ -271,7 +292,7 @@ def _votes(html: Column) -> Column:
         for html in pages:
             page = Page(html)
             node, held = page.best()
-            rows.append((page.paths[node], min(held, 2000)))
+            rows.append((page.path(node), math.isqrt(held)))
         return pd.DataFrame(rows, columns=["path", "weight"])
 
     return vote(html)
@@ -288,16 +309,16 @@ def _text(html: Column, path: Column) -> Column:
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", result_col: str = "text") -> DataFrame:
     """``pages`` with the main text of each: blocks in page order, one line each, character references decoded.
 
-    A vote weighs as much as the prose behind it, up to 2000 characters; ties go to the path that is
-    last in order. Pages without a host (a null or odd URL) vote together. Null and empty pages
+    A vote weighs as the square root of the prose behind it, so that one long page does not outvote many; ties
+    go to the path that is last in order. Pages without a host (a null or odd URL) vote together. Null and empty pages
     have the empty text. A column of ``pages`` named ``result_col`` is replaced.
     """
     def host(url: Column) -> Column:
         return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
+    rest = [c for c in pages.columns if c != result_col]
+    rows = pages.select(F.struct(*rest).alias("row"), F.col(html_col).alias("html"), host(F.col(url_col)).alias("host"))
     votes = pages.select(host(F.col(url_col)).alias("host"), _votes(F.col(html_col)).alias("vote")).where("vote.weight > 0")
     counted = votes.groupBy("host", "vote.path").agg(F.sum("vote.weight").alias("weight"))
-    winners = scratch_table(counted.groupBy("host").agg(F.max(F.struct("weight", "path")).alias("_won"))
-                            .select(F.col("host").alias("_host"), F.col("_won.path").alias("_path")), "host_paths")
-    return (pages.join(winners, host(F.col(url_col)) == F.col("_host"), "left")
-            .withColumn(result_col, _text(F.col(html_col), F.col("_path"))).drop("_host", "_path"))
+    winners = scratch_table(counted.groupBy("host").agg(F.max(F.struct("weight", "path")).alias("won")).select("host", "won.path"), "host_paths")
+    return rows.join(winners, "host", "left").select("row.*", _text(F.col("html"), F.col("path")).alias(result_col))

@@ -63,13 +63,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epo
     keyed = docs.withColumn(result_col, F.struct(word_count(F.col(text_col)).alias("size"), order.alias("order")))
     rows = scratch_table(keyed.select(F.col(source_col).alias("source"), F.col(f"{result_col}.*")), "mix_sizes")
     cut = scratch_table(_cuts(rows, weights, max_epochs), "mix_cuts")
-    own = F.col(result_col)
-    plan = cut.select(F.col("source").alias("_source"), F.struct("source_size", "target", "whole", "last").alias("_cut"))
-    joined = keyed.join(plan, F.col(source_col).eqNullSafe(F.col("_source")))
-    copies = F.col("_cut.whole") + (own["order"] <= F.col("_cut.last")).cast("int")
+    new = max(keyed.columns, key=len)  # names that begin with the longest one are free
+    plan = cut.select(F.col("source").alias(f"{new}_source"), F.struct("source_size", "target", "whole", "last").alias(f"{new}_cut"))
+    joined = keyed.join(plan, F.col(source_col).eqNullSafe(F.col(f"{new}_source")))
+    own, cut = F.col(result_col), F.col(f"{new}_cut")
+    copies = cut["whole"] + (own["order"] <= cut["last"]).cast("int")
     return joined.withColumn(result_col, F.struct(
-        own["size"].alias("size"), F.col("_cut.source_size").alias("source_size"), F.col("_cut.target").alias("target"),
-        F.coalesce(copies, F.col("_cut.whole")).alias("copies"))).drop("_source", "_cut")
+        own["size"].alias("size"), cut["source_size"].alias("source_size"), cut["target"].alias("target"),
+        F.coalesce(copies, cut["whole"]).alias("copies"))).drop(f"{new}_source", f"{new}_cut")
 
 
 def _cuts(rows: DataFrame, weights: tuple[float, ...], max_epochs: float) -> DataFrame:

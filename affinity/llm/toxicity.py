@@ -124,7 +124,7 @@ def _terms(text: Column) -> Column:
                     F.array_distinct(F.concat(*map(beginnings, STEMS))))
 
 
-def learn(labelled: DataFrame, sample_rows: int = 12_000, max_entries: int = 5_000, min_docs: int = 3,
+def learn(labelled: DataFrame, sample_rows: int = 12_000, min_docs: int = 3,
           exceptions: tuple[str, ...] = EXCEPTIONS) -> Model:
     """A model from rows of ``text`` and ``toxic`` (1 or 0; others are left out).
 
@@ -150,7 +150,7 @@ def learn(labelled: DataFrame, sample_rows: int = 12_000, max_entries: int = 5_0
     evidence = p * F.log(p / (p + n) / rate) + F.when(n > 0, n * F.log(n / (p + n) / (1 - rate))).otherwise(0.0)
     best = (found.withColumn("weight", odds)
             .where((F.col("weight") >= math.log(20)) & (evidence >= math.log(max(1, found.count()))))
-            .orderBy(F.desc("p"), "term").limit(max_entries).select("term", "weight").collect())
+            .select("term", "weight").collect())
     model = Model(tuple(sorted((r.term, r.weight) for r in best)), 1.0, 0.0, exceptions)
 
     measure = F.pandas_udf(lambda texts: pd.Series([density(model, t) for t in texts], dtype="float64"), "double")

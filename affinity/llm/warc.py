@@ -30,6 +30,8 @@ from affinity.session import ensure_checkpoint_dir, scratch_table
 MAGIC = b"\x1f\x8b\x08"
 #: Payloads of fewer bytes are always written out.
 LEAST_REVISIT = 1000
+#: About the most bytes of archives that one task reads.
+TASK_BYTES = 256 << 20
 #: Bytes that are read at once.
 _PIECE = 1 << 20
 #: Bytes of a candidate that are decoded to look for a header.
@@ -114,7 +116,9 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     digest = F.when(F.octet_length("html") >= LEAST_REVISIT, F.sha1("html"))
     shared = scratch_table(own.select("page_id", digest.alias("digest")).where("digest IS NOT NULL").groupBy("digest")
                            .agg(F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "shared_payloads")
-    marked = own.withColumn("digest", digest).join(shared, "digest", "left")
+    # small pages share nothing; keys of their own spread them over all tasks of the join
+    key = F.coalesce(digest, F.concat(F.lit("-"), F.xxhash64("page_id", "url").cast("string")))
+    marked = own.withColumn("digest", key).join(shared, "digest", "left")
     other = ~F.col("page_id").eqNullSafe(F.col("first"))
     records = marked.select("page_id", "url", "html", F.when(other, F.col("first")).alias("refers_to"))
     return scratch_table(records.mapInPandas(_writer(folder), FILES), "archives")
@@ -175,12 +179,15 @@ def _reader(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def read_archives(archives: DataFrame, range_bytes: int = 8 << 20) -> DataFrame:
     """All records of archives, given as rows with their ``path`` and size in ``bytes``.
 
-    A revisit has no payload; its digest and size are those of the payload it stands for.
+    A revisit has no payload; its digest and size are those of the payload it stands for. Ranges are dealt to as many
+    tasks as the session runs at once, four times over, and to more where that leaves over ``TASK_BYTES`` for each.
     """
     ranges = archives.where("bytes > 0").select("path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(range_bytes).cast("long")))
                                                 .alias("start"), "bytes")
     ranges = ranges.select("path", "start", F.least(F.col("start") + range_bytes, "bytes").alias("end"), "bytes")
-    return ranges.repartition("path", "start").mapInPandas(_reader, RECORDS)
+    n, size = ranges.agg(F.count("*"), F.coalesce(F.sum(F.col("end") - F.col("start")), F.lit(0))).first()
+    tasks = max(1, min(n, 4 * ranges.sparkSession.sparkContext.defaultParallelism), size // TASK_BYTES)
+    return ranges.repartition(tasks).mapInPandas(_reader, RECORDS)
 
 
 def archive_folder(df: DataFrame) -> str:

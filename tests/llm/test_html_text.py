@@ -1,6 +1,9 @@
 """Main text of pages in several layouts, and the vote among a host's pages. All pages are made up for the test."""
 
 import random
+import tracemalloc
+
+from pyspark.sql import functions as F
 
 from affinity.llm import html_text
 
@@ -17,7 +20,7 @@ def test_layouts():
     for before, after in (("<article>", "</article>"), ("<main><div class='post post-17'>", "</div></main>"),
                           ("<div id=content><div class=cookie-notice>We use cookies here.</div>", "</div>"), ("<table><tr><td>", "</td></tr></table>")):
         page = html_text.Page(HEAD + before + ARTICLE + after + TAIL)
-        assert page.text_in(page.paths[page.best()[0]]) == WANT
+        assert page.text_in(page.path(page.best()[0])) == WANT
     for html in (None, "", "<", "<p", "<!-- -->", "<b></b></div></p>"):
         assert html_text.Page(html).text_in(None) in ("", "<", "<p")
     assert html_text.Page("plain text &amp more").text_in("/html") == "plain text & more"
@@ -25,7 +28,7 @@ def test_layouts():
 
 def own_text(html):
     page = html_text.Page(html)
-    return page.text_in(page.paths[page.best()[0]])
+    return page.text_in(page.path(page.best()[0]))
 
 
 def test_names_alone_drop_no_article():
@@ -58,6 +61,28 @@ def test_titles_leads_and_ends_belong_to_the_article():
         assert html_text.Page(page).text_in("/html/body/div.x1").split("\n") == want
 
 
+def test_page_in_one_form():
+    body = "<h1>Title</h1>" + "".join(f"<p>{x}</p>" for x in PROSE[1:])
+    controls = "<label>Name <input></label><select><option>One</select><textarea>Old</textarea><button>Send</button>"
+    for before, after in (("<form action=page.aspx>", "</form>"), ("<form><div class=content>", "</div></form>")):
+        assert own_text(f"<body>{before}{controls}{body}{after}<form><p>Your e-mail</p></form></body>").split("\n") == ["Title", *PROSE[1:]]
+
+
+def test_headers_and_discussions():
+    body = "".join(f"<p>{x}</p>" for x in PROSE[1:])
+    talk = "<ol class=discussion><li><p>First! Great read, thanks for it all, and for the pictures of the valley too.</p></li></ol>"
+    assert own_text(f"{HEAD}<main><header><h1>Title</h1></header>{body}</main>{talk}").split("\n") == ["Title", *PROSE[1:]]
+    assert own_text(f"{HEAD}<main><header><h1>Title</h1></header><article>{body}</article>{talk}</main>").split("\n") == ["Title", *PROSE[1:]]
+
+
+def test_deep_nesting_takes_little_memory():
+    html = "<div class=layer>" * 20_000 + f"<p>{PROSE[1]}</p>" + "</div>" * 20_000
+    tracemalloc.start()
+    assert own_text(html) == PROSE[1]
+    assert tracemalloc.get_traced_memory()[1] < 100e6
+    tracemalloc.stop()
+
+
 def test_host_vote_finds_short_articles(spark):
     rng = random.Random(2)
     rows = []
@@ -66,7 +91,7 @@ def test_host_vote_finds_short_articles(spark):
         legal = "<div class=x1><p>All prices include tax and may change at any time without further word from us.</p></div>"
         rows.append((i, f"https://www.example.com/{i}", f"<body><div class=x{i % 2 + 2}><p>{own}</p></div>{legal}</body>".replace("x2", "x3"), own))
     rows += [(100, None, "<p>alone</p>", "alone"), (101, "odd url", None, ""), (102, "https://www.example.com/z", "", ""), (0, *rows[0][1:])]
-    df = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    df = spark.createDataFrame(rows, "page_id long, url string, html string, text string").withColumns({"host": F.lit(1), "path": F.lit(2)})
     got = html_text.extract_text(df.drop("text").withColumn("text", df["page_id"])).collect()
     assert sorted((r.page_id, r.text) for r in got) == sorted((i, t) for i, _, _, t in rows)
     assert html_text.extract_text(df.limit(0)).collect() == []

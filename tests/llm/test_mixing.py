@@ -50,3 +50,9 @@ def test_sources_give_their_target_within_one_document(spark):
     again = mixing.mix_sources(docs.repartition(5)).select("doc_id", "source", "mix.*").collect()
     assert sorted(map(str, again)) == sorted(map(str, got))
     assert mixing.mix_sources(docs.limit(0)).collect() == []
+
+
+def test_columns_of_any_name_stay(spark):
+    docs = spark.createDataFrame([(1, "a b", "x", 5, 6, 7)], "doc_id long, text string, source string, _source int, _cut int, mix_source int")
+    row = mixing.mix_sources(docs).first()
+    assert (row["_source"], row["_cut"], row["mix_source"], row["mix"]["copies"]) == (5, 6, 7, 1)

@@ -4,6 +4,7 @@ import gzip
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from affinity.llm import warc
 
@@ -44,3 +45,10 @@ def test_false_starts_are_passed_over(tmp_path):
         for step in (len(data), 37, 1):
             ids = [warc.parse(raw)[1] for at in range(0, min(len(data), 40_000), step) for raw in warc._members(file, at, at + step, len(data))]
             assert ids == [1, 2]
+
+
+def test_ranges_are_read_by_many_tasks(spark):
+    pages = spark.range(300).select(F.col("id").alias("page_id"), F.lit("http://a.example/").alias("url"), F.sha2(F.col("id").cast("string"), 512).alias("html"))
+    records = warc.read_archives(warc.write_archives(pages.coalesce(1), warc.archive_folder(pages)), range_bytes=2000)
+    tasks = records.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 300 and len(tasks) >= spark.sparkContext.defaultParallelism
