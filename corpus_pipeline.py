@@ -28,6 +28,11 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(setting, BATCH_ROWS)
 
 
+def free_name(docs: DataFrame) -> str:
+    """A name that no column of ``docs`` has."""
+    return max(docs.columns, key=len) + "_"
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Removes documents that score 0.3 or more for toxicity."""
     limit_batches(spark)
@@ -38,8 +43,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Removes documents that fail the base rules or a rule proven on the labels."""
     limit_batches(spark)
-    judged = quality.quality_verdicts(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"), result_col="_quality")
-    return judged.where("_quality.kept").select(*docs.columns)
+    judged = quality.quality_verdicts(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"), result_col=free_name(docs))
+    return judged.where(F.col(free_name(docs))["kept"]).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -54,8 +59,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeats each document as often as the mix of sources takes it; documents taken zero times go."""
-    taken = mixing.mix_sources(docs, result_col="_mix").where("_mix.copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_mix.copies")))).select(*docs.columns)
+    copies = F.col(free_name(docs))["copies"]
+    taken = mixing.mix_sources(docs, result_col=free_name(docs)).where(copies > 0)
+    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
