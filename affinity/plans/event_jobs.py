@@ -1,7 +1,7 @@
 """Jobs over the raw event log: ingestion, daily rollups, short-term dwell and brand statistics.
 
 Which copy of a resent event counts is decided over the whole log (earliest arrival): a later copy
-may carry a different event time than the first. Ingestion decides it once and publishes the clean
+may carry a different event time than the first. Ingestion decides it for new files only and stores the clean
 events by day. All other jobs read that table (see :func:`clean_events`), and jobs limited to a few
 days read only the partitions of those days.
 """
@@ -16,7 +16,7 @@ from affinity.operators import events as EV
 from affinity.operators.upsert import TotalsTable
 from affinity.plans.long_term import DEFAULT_TARGET_DATE, date_window
 from affinity.session import output_root, scratch_table
-from affinity.sources.sinks import read_table, replace_partition, table_exists, table_path, write_table
+from affinity.sources.sinks import read_table, replace_partitions, table_exists, write_table
 from affinity.sources.tables import SHOP_EVENTS, Tables, read_declared
 
 CLEAN_TABLE = "clean_events"
@@ -29,40 +29,77 @@ MIN_BRANDS = 3
 CLEAN_SCHEMA = T.StructType(SHOP_EVENTS.fields + [T.StructField("dt", T.StringType())])
 
 
-def _log_state(spark: SparkSession, path: str) -> str:
-    """A digest of the log's file names, sizes and times, from the file listing alone."""
+#: Stored events also keep the type as it was received, so that copies that arrive later are judged as the log has them.
+STORED_SCHEMA = T.StructType(CLEAN_SCHEMA.fields + [T.StructField("received_type", T.StringType())])
+
+
+def _log_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The log's files with a digest of size and time of each, from the file listing alone."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    state = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h"))
-    return str(state.agg(F.count("*"), F.sum("h")).first())
+    return dict(files.select("path", F.xxhash64("length", "modificationTime").cast("string")).collect())
+
+
+def _stored(spark: SparkSession, root: str) -> DataFrame:
+    """All events that were ingested, clean or not."""
+    tables = [read_table(spark, root, name, "parquet", STORED_SCHEMA) for name in (CLEAN_TABLE, QUARANTINE_TABLE)]
+    return tables[0].unionByName(tables[1])
+
+
+def _as_received(stored: DataFrame) -> DataFrame:
+    return stored.select(*[F.col("received_type").alias(c) if c == "event_type" else F.col(c) for c in EV.RAW_COLUMNS])
 
 
-def _publish_events(spark: SparkSession, tables_dir: str) -> None:
-    """One strict read and one dedup of the log; writes clean events by day, then the quarantine."""
+def _to_store(first: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clean and quarantined events by day, each with the type as received."""
+    kept = first.withColumns({"received_type": F.col("event_type"), "dt": EV.event_day(F.col("event_ts"))})
+    clean = EV.is_clean(F.col("event_type"))
+    columns = STORED_SCHEMA.fieldNames()
+    return kept.where(clean).withColumn("event_type", EV.normalised_type(F.col("event_type"))).select(*columns), kept.where(~clean).select(*columns)
+
+
+def refresh_events(spark: SparkSession, tables_dir: str) -> None:
+    """Brings the stored events up to date with the log's files.
+
+    New files are compared with the stored copies of the same events, and only the days are written again that an event
+    comes to or leaves. If files have changed or gone, all is read anew. Files count as read once everything is written, and
+    reading one twice changes nothing, so a stopped run can simply be repeated.
+    """
     t, root = Tables(spark, tables_dir), output_root(spark, tables_dir)
-    state = spark.createDataFrame([(_log_state(spark, t.path("shop_events")),)], "state string")
-    write_table(state.limit(0), root, STATE_TABLE, fmt="parquet")  # a stop from here on leaves no valid state
-    first = scratch_table(EV.first_arrivals(read_declared(spark, t.path("shop_events"), SHOP_EVENTS)), "first_arrivals")
-    write_table(EV.quarantined(first), root, QUARANTINE_TABLE, fmt="parquet")
-    write_table(EV.clean(first), root, CLEAN_TABLE, fmt="parquet", partition_by=["dt"])
-    write_table(state, root, STATE_TABLE, fmt="parquet")
+    files = _log_files(spark, t.path("shop_events"))
+    known = dict(read_table(spark, root, STATE_TABLE, "parquet").collect()) if table_exists(spark, root, STATE_TABLE) else {}
+    if known == files:
+        return
+    grown = bool(known) and known.items() <= files.items()
+    new = sorted(files.keys() - known.keys()) if grown else t.path("shop_events")
+    first = scratch_table(EV.first_arrivals(read_declared(spark, new, SHOP_EVENTS)), "first_arrivals")
+    if grown:
+        lowest, highest = first.agg(F.min("event_id"), F.max("event_id")).first()
+        stored = _stored(spark, root)
+        again = scratch_table(stored.where(F.col("event_id").between(lowest, highest)).join(first.select("event_id"), "event_id", "left_semi"), "known_copies")
+        touched = first.select(EV.event_day(F.col("event_ts")).alias("dt")).unionByName(again.select("dt"))
+        days = [row["dt"] for row in touched.distinct().collect()]
+        rest = stored.where(F.col("dt").isin([day for day in days if day])).join(again.select("event_id"), "event_id", "left_anti")
+        first = EV.first_arrivals(first.unionByName(_as_received(again))).unionByName(_as_received(rest))
+        for name, events in zip((CLEAN_TABLE, QUARANTINE_TABLE), _to_store(first)):
+            replace_partitions(events, root, name, "dt", days)
+    else:
+        for name, events in zip((CLEAN_TABLE, QUARANTINE_TABLE), _to_store(first)):
+            write_table(events.hint("rebalance", "dt"), root, name, "parquet", ["dt"])
+    write_table(spark.createDataFrame(list(files.items()), "path string, state string").coalesce(1), root, STATE_TABLE, "parquet")
 
 
 def clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The published clean events; they are published first if absent or if the log has changed since.
+    """The stored clean events, brought up to date first.
 
     The table is partitioned by ``dt``, so a filter on days reads only those days.
     """
-    root = output_root(spark, tables_dir)
-    state = read_table(spark, root, STATE_TABLE, fmt="parquet").first() if table_exists(spark, root, STATE_TABLE, fmt="parquet") else None
-    if state is None or state["state"] != _log_state(spark, Tables(spark, tables_dir).path("shop_events")):
-        _publish_events(spark, tables_dir)
-    return spark.read.schema(CLEAN_SCHEMA).parquet(table_path(root, CLEAN_TABLE))
+    refresh_events(spark, tables_dir)
+    return read_table(spark, output_root(spark, tables_dir), CLEAN_TABLE, "parquet", CLEAN_SCHEMA)
 
 
 def ingest_shop_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict read, dedup, normalise; clean events by day and quarantined rows are both published."""
-    _publish_events(spark, tables_dir)
-    return spark.read.schema(CLEAN_SCHEMA).parquet(table_path(output_root(spark, tables_dir), CLEAN_TABLE))
+    return clean_events(spark, tables_dir)
 
 
 def quarantined_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,9 +119,8 @@ def _publish_rollup(spark: SparkSession, tables_dir: str, name: str) -> DataFram
     t = Tables(spark, tables_dir)
     frame = _rollups(clean_events(spark, tables_dir), t.product_master)[name]
     root = output_root(spark, tables_dir)
-    path = write_table(frame, root, name, fmt="parquet", partition_by=["dt"])
-    schema = T.StructType([f for f in frame.schema.fields if f.name != "dt"] + [T.StructField("dt", T.StringType())])
-    return spark.read.schema(schema).parquet(path).select(*frame.columns)
+    write_table(frame.hint("rebalance", "dt"), root, name, "parquet", ["dt"])
+    return read_table(spark, root, name, "parquet", frame.schema)
 
 
 def daily_user_brand_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,9 +147,8 @@ def rerun_day(spark: SparkSession, tables_dir: str, day: str) -> dict[str, DataF
     root = output_root(spark, tables_dir)
     out = {}
     for name, frame in _rollups(clean, t.product_master).items():
-        path = replace_partition(frame, root, name, "dt", day)
-        schema = T.StructType([f for f in frame.schema.fields if f.name != "dt"] + [T.StructField("dt", T.StringType())])
-        out[name] = (spark.read.schema(schema).parquet(path).where(F.col("dt") == F.lit(day)).select(*frame.columns))
+        replace_partitions(frame, root, name, "dt", [day])
+        out[name] = read_table(spark, root, name, "parquet", frame.schema).where(F.col("dt") == F.lit(day))
     return out
 
 

@@ -21,12 +21,12 @@ from affinity.operators import brands as B
 from affinity.operators import examples as EX
 from affinity.operators import fm as FM
 from affinity.operators import rerank as RR
-from affinity.plans import learned
+from affinity.plans import learned, reranking
 from affinity.plans.long_term import DEFAULT_TARGET_DATE, RECALL_TABLE, date_window, recall_list
 from affinity.plans.profiles import build_profiles, publish_profiles
 from affinity.plans.training import EXAMPLES_FOLDER, split_pairs
 from affinity.session import build_session, output_root
-from affinity.sources.sinks import table_path, write_table
+from affinity.sources.sinks import complete_version, new_version, table_path, write_table
 from affinity.sources.sparse_text import write_examples
 from affinity.sources.tables import Tables
 
@@ -47,12 +47,12 @@ def run(spark: SparkSession, tables_dir: str, target_date: str = DEFAULT_TARGET_
     summary.append(("brand_features", table_path(root, "brand_features"), profiles.brands.count()))
 
     examples = EX.training_examples(split_pairs(t), profiles.users, profiles.brands, profiles.match_index)
-    examples_path = write_examples(examples, table_path(root, EXAMPLES_FOLDER))
+    examples_path = complete_version(spark, write_examples(examples, new_version(root, EXAMPLES_FOLDER)))
     examples = examples.persist()
     summary.append(("training_sets", examples_path, examples.count()))
 
-    folder = learned.model_root(spark, tables_dir)
-    learned.start_bundle(spark, folder, profiles)
+    folder = learned.new_bundle(spark, tables_dir)
+    publish_profiles(spark, folder, profiles)
     train = examples.where(F.col("split") == "train")
     model = FM.train(train, profiles.width)
     val_auc = FM.auc(model, examples.where(F.col("split") == "validate"), profiles.width)
@@ -61,6 +61,7 @@ def run(spark: SparkSession, tables_dir: str, target_date: str = DEFAULT_TARGET_
     summary.append(("model", folder, train.count()))
     examples.unpersist()
 
+    reranking.save_bundle(t, profiles)
     loaded = FM.load(spark, table_path(folder, "model"))
     vectors = EX.scoring_vectors(EX.candidate_tokens(t.sterm_candidates), profiles.users, profiles.brands,
                                  profiles.match_index)

@@ -1,8 +1,8 @@
 """Reranking jobs under the formula-defined reference model.
 
 Published lists are scored from a saved bundle (vocabulary, layout, both profiles and the model's
-weights), without reading the view history. The bundle is built only when it is absent; if one of
-its parts is missing, scoring fails.
+weights), without reading the view history. The nightly run saves a new bundle, and scoring builds one only when
+there is none; if one of its parts is missing, scoring fails.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from affinity.plans.long_term import ranked_named
 from affinity.plans.profiles import Profiles, build_profiles, load_profiles, publish_profiles
 from affinity.plans.training import candidate_vectors
 from affinity.session import output_root
-from affinity.sources.sinks import read_table, table_exists, table_path, write_table
+from affinity.sources.sinks import complete_version, current_version, new_version, read_table, write_table
 from affinity.sources.tables import Tables
 
 RERANKED_TABLE = "brand_reranked_list"
@@ -26,16 +26,23 @@ BUNDLE_FOLDER = "reference_bundle"
 DEFAULT_SAVED_ON = "20241020"
 
 
+def save_bundle(t: Tables, profiles: Profiles, name: str = BUNDLE_FOLDER) -> str:
+    """Saves profiles with the reference model's weights for scoring and returns their folder."""
+    folder = new_version(output_root(t.spark, t.folder), name)
+    saved = publish_profiles(t.spark, folder, profiles)
+    write_table(weight_table(t.spark, saved.width), folder, "model")
+    return complete_version(t.spark, folder)
+
+
 def saved_bundle(t: Tables, saved_on: str | None = None) -> tuple[Profiles, Row]:
     """Profiles and model weights as saved; with ``saved_on`` (yyyyMMdd) from the views before that day only."""
-    folder = table_path(output_root(t.spark, t.folder), f"{BUNDLE_FOLDER}_{saved_on}" if saved_on else BUNDLE_FOLDER)
-    if not table_exists(t.spark, folder, "complete"):
+    name = f"{BUNDLE_FOLDER}_{saved_on}" if saved_on else BUNDLE_FOLDER
+    folder = current_version(t.spark, output_root(t.spark, t.folder), name)
+    if folder is None:
         past = t if saved_on is None else t.replacing(
             sect_view_daily=t.sect_view_daily.where(F.col("dt") < saved_on),
             prd_view_daily=t.prd_view_daily.where(F.col("dt") < saved_on))
-        profiles = publish_profiles(t.spark, folder, build_profiles(past))
-        write_table(weight_table(t.spark, profiles.width), folder, "model")
-        write_table(t.spark.range(1), folder, "complete")  # last, so that a stopped build starts anew
+        folder = save_bundle(t, build_profiles(past), name)
     return load_profiles(t.spark, folder), read_table(t.spark, folder, "model").first()
 
 

@@ -15,7 +15,7 @@ from affinity.operators import svdpp as SV
 from affinity.plans.event_jobs import matrix
 from affinity.plans.learned import trained_ranked
 from affinity.session import output_root, scratch_table
-from affinity.sources.sinks import table_path, write_table
+from affinity.sources.sinks import complete_version, new_version, write_table
 from affinity.sources.tables import Tables
 
 PREDICTION_SCHEMA = T.StructType([
@@ -45,11 +45,12 @@ def fit_dwell_model(spark: SparkSession, tables_dir: str, settings: SV.SVDppSett
     if ratings.isEmpty():
         return None, ratings
     model = SV.fit(ratings, settings)
-    folder = table_path(output_root(spark, tables_dir), FACTORS_FOLDER)
+    folder = new_version(output_root(spark, tables_dir), FACTORS_FOLDER)
     write_table(model.users, folder, "users", fmt="parquet")
     write_table(model.brands, folder, "brands", fmt="parquet")
     write_table(spark.createDataFrame([(model.mean, model.std)], "mean double, std double"), folder, "scale",
                 fmt="parquet")
+    complete_version(spark, folder)
     return model, ratings
 
 

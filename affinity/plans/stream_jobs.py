@@ -26,9 +26,12 @@ def _paths(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
     return table_path(root, name), table_path(root, "_streams/" + name)
 
 
-def run_ingest(spark: SparkSession, tables_dir: str) -> str:
-    """Ingests the log file(s) ``shop_events*.parquet`` of the tables folder as a stream."""
-    sink, checkpoint = _paths(spark, tables_dir, INGEST_SINK)
+def run_ingest(spark: SparkSession, tables_dir: str, name: str = INGEST_SINK) -> str:
+    """Ingests the log file(s) ``shop_events*.parquet`` of the tables folder as a stream.
+
+    Each job has an ingest ``name`` of its own, because a checkpoint serves one running query.
+    """
+    sink, checkpoint = _paths(spark, tables_dir, name)
     query = IN.start_ingest(spark, tables_dir, sink, checkpoint, pattern="shop_events*.parquet")
     query.awaitTermination()
     return sink
@@ -39,7 +42,7 @@ def streaming_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_daily_brand_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events = run_ingest(spark, tables_dir)
+    events = run_ingest(spark, tables_dir, BRAND_VIEWS_SINK + "_events")
     sink, checkpoint = _paths(spark, tables_dir, BRAND_VIEWS_SINK)
     product = Tables(spark, tables_dir).product_master
     RO.start_append(RO.daily_brand_views(IN.clean_stream(spark, events), product), sink, checkpoint).awaitTermination()
@@ -47,7 +50,7 @@ def streaming_daily_brand_views(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def streaming_weekly_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events = run_ingest(spark, tables_dir)
+    events = run_ingest(spark, tables_dir, WEEKLY_DWELL_SINK + "_events")
     sink, checkpoint = _paths(spark, tables_dir, WEEKLY_DWELL_SINK)
     product = Tables(spark, tables_dir).product_master
     RO.start_changelog(RO.weekly_dwell(IN.clean_stream(spark, events), product), sink, checkpoint).awaitTermination()

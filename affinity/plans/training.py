@@ -11,7 +11,7 @@ from affinity.operators import labels as LB
 from affinity.operators.metrics import exact_auc
 from affinity.plans.profiles import Profiles, build_profiles
 from affinity.session import output_root
-from affinity.sources.sinks import table_path
+from affinity.sources.sinks import complete_version, new_version
 from affinity.sources.sparse_text import read_examples, write_examples
 from affinity.sources.tables import Tables
 
@@ -44,7 +44,7 @@ def fm_training_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes one text folder per split and returns the examples."""
     t = Tables(spark, tables_dir)
     examples = examples_for(t, build_profiles(t))
-    write_examples(examples, table_path(output_root(spark, tables_dir), EXAMPLES_FOLDER))
+    complete_version(spark, write_examples(examples, new_version(output_root(spark, tables_dir), EXAMPLES_FOLDER)))
     return examples
 
 
@@ -52,7 +52,7 @@ def sparse_text_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The example lines written as text and parsed back into (label, features map)."""
     t = Tables(spark, tables_dir)
     path = write_examples(examples_for(t, build_profiles(t)),
-                          table_path(output_root(spark, tables_dir), EXAMPLES_FOLDER + "_roundtrip"))
+                          new_version(output_root(spark, tables_dir), EXAMPLES_FOLDER + "_roundtrip"))
     return read_examples(spark, path)
 
 

@@ -13,9 +13,9 @@ from affinity.operators.examples import example_lines
 
 
 def write_examples(examples: DataFrame, path: str) -> str:
-    """One text folder per split (``split=train`` etc.), replacing earlier files."""
+    """One text folder per split (``split=train`` etc.), in a new folder."""
     lines = example_lines(examples)
-    writer = lines.write.mode("overwrite")
+    writer = lines.write
     if "split" in lines.columns:
         writer = writer.partitionBy("split")
     writer.text(path)

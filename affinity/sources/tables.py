@@ -102,7 +102,7 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType,
+def read_declared(spark: SparkSession, path: str | list[str], schema: T.StructType,
                   fmt: str = "parquet") -> DataFrame:
     """Read ``path`` with ``schema``; raise :class:`SchemaMismatch` if the stored schema differs.
 

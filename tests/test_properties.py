@@ -13,6 +13,7 @@ from affinity.operators import labels as LB
 from affinity.operators.upsert import TotalsTable
 from affinity.plans import event_jobs, long_term, profiles, reranking, training
 from affinity.session import output_root
+from affinity.sources.sinks import read_table, replace_partitions
 from affinity.sources.sparse_text import encode_map, parse_lines
 from affinity.sources.tables import SHOP_EVENTS, SchemaMismatch, read_declared
 from tests.compare import duck
@@ -95,13 +96,13 @@ def test_day_rerun_replaces_only_that_day(spark, sf001):
     rows = full.collect()
     key = ["dt", "pcid", "brd_id", "view_cnt", "cart_cnt", "ord_cnt", "order_amt"]
     before = sorted(tuple(r[k] for k in key) for r in rows)
-    published = os.path.join(output_root(spark, sf001), "daily_user_brand")
+    root = output_root(spark, sf001)
     # Damage the day as an interrupted run might (a few rows left), then rerun it twice.
     damaged = spark.createDataFrame([r for r in rows if r["dt"] == "20241015"][:3], schema)
-    damaged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(published)
+    replace_partitions(damaged, root, "daily_user_brand", "dt", ["20241015"])
     event_jobs.daily_rollup_day_rerun(spark, sf001, day="20241015")
     rerun = event_jobs.daily_rollup_day_rerun(spark, sf001, day="20241015")
-    after = spark.read.schema(schema).parquet(published).select(key)
+    after = read_table(spark, root, "daily_user_brand", "parquet", schema).select(key)
     assert sorted(map(tuple, after.collect())) == before
     assert rerun.count() == sum(1 for r in rows if r["dt"] == "20241015")
 

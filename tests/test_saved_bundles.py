@@ -6,11 +6,11 @@ import os
 import shutil
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from affinity.operators.metrics import exact_auc
 from affinity.plans import learned, reranking
 from affinity.session import output_root
+from affinity.sources.sinks import current_version
 from tests.compare import rows_of
 
 JOBS = [reranking.rerank_from_saved_bundle, reranking.brand_reranked_list_fixed_model, learned.rerank_with_trained_model]
@@ -33,8 +33,9 @@ def test_rerank_needs_no_views_once_saved(spark, tables, job):
 
 def test_missing_part_fails(spark, tables):
     reranking.rerank_from_saved_bundle(spark, str(tables))
-    shutil.rmtree(f"{output_root(spark, str(tables))}/reference_bundle_20241020/brand_features".removeprefix("file:"))
-    with pytest.raises(AnalysisException):
+    bundle = current_version(spark, output_root(spark, str(tables)), "reference_bundle_20241020")
+    shutil.rmtree(f"{bundle}/brand_features".removeprefix("file:"))
+    with pytest.raises(FileNotFoundError):
         reranking.rerank_from_saved_bundle(spark, str(tables))
 
 

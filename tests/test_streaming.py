@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from affinity.plans import event_jobs
 from affinity.session import output_root
+from affinity.sources.sinks import read_table
 from affinity.sources.tables import Tables
 from affinity.streaming import ingest as IN
 from affinity.streaming import rollups as RO
@@ -105,7 +106,8 @@ def test_copies_are_judged_by_their_previous_arrival(spark, sf0001, tmp_path):
 def test_day_rerun_without_events_empties_that_day_only(spark, sf0001, tmp_path):
     tables = str(tmp_path / "tables")
     shutil.copytree(sf0001, tables)
-    before = {r.dt: r["count"] for r in event_jobs.daily_user_brand_rollup(spark, tables).groupBy("dt").count().collect()}
+    rollup = event_jobs.daily_user_brand_rollup(spark, tables)
+    before = {r.dt: r["count"] for r in rollup.groupBy("dt").count().collect()}
     day = sorted(before)[3]
     path = os.path.join(tables, "shop_events.parquet")
     log = pq.read_table(path).to_pandas()
@@ -114,5 +116,5 @@ def test_day_rerun_without_events_empties_that_day_only(spark, sf0001, tmp_path)
     os.chmod(path, 0o644)
     pq.write_table(pa.Table.from_pandas(kept, schema=schema, preserve_index=False), path)
     assert event_jobs.daily_rollup_day_rerun(spark, tables, day).count() == 0
-    stored = spark.read.parquet(os.path.join(output_root(spark, tables), "daily_user_brand"))
+    stored = read_table(spark, output_root(spark, tables), "daily_user_brand", "parquet", rollup.schema)
     assert {str(r.dt): r["count"] for r in stored.groupBy("dt").count().collect()} == {d: n for d, n in before.items() if d != day}
