@@ -12,11 +12,13 @@ from affinity.session import output_root
 from affinity.sources.sinks import table_path
 from affinity.sources.tables import Tables
 from affinity.streaming import ingest as IN
+from affinity.streaming import recent as RE
 from affinity.streaming import rollups as RO
 
 INGEST_SINK = "stream_events"
 BRAND_VIEWS_SINK = "stream_daily_brand_views"
 WEEKLY_DWELL_SINK = "stream_weekly_dwell"
+RECENT_BRANDS_SINK = "stream_recent_brands"
 BRAND_VIEWS_SCHEMA = "dt date, brd_id string, views bigint, viewers bigint"
 WEEKLY_SCHEMA = "window_start date, window_end date, pcid string, brd_id string, dwell_sec double, views bigint"
 
@@ -55,3 +57,11 @@ def streaming_weekly_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
     product = Tables(spark, tables_dir).product_master
     RO.start_changelog(RO.weekly_dwell(IN.clean_stream(spark, events), product), sink, checkpoint).awaitTermination()
     return RO.read_latest(spark, sink, WEEKLY_SCHEMA, ["window_start", "pcid", "brd_id"])
+
+
+def streaming_recent_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each shopper's ten most recently visited brands, as live candidates for reranking."""
+    sink, checkpoint = _paths(spark, tables_dir, RECENT_BRANDS_SINK)
+    events = IN.read_log_stream(spark, tables_dir, "shop_events*.parquet")
+    RO.start_changelog(RE.recent_brands(events, Tables(spark, tables_dir).product_master), sink, checkpoint).awaitTermination()
+    return RE.ranked(RO.read_latest(spark, sink, RE.SCHEMA, ["pcid", "part"]))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from affinity.plans import event_jobs, event_sql, long_term, long_term_sql, profiles, profiles_sql
+from affinity.plans import event_jobs, event_sql, insight_sql, insights, long_term, long_term_sql, profiles, profiles_sql
 from affinity.plans import reranking, stream_jobs, training
 from affinity.sources.tables import Tables
 from tests.compare import assert_same, duck
@@ -65,6 +65,10 @@ CASES = {
     "user_brand_totals_upsert": (event_jobs.user_brand_totals_upsert, event_sql.USER_BRAND_TOTALS_UPSERT),
     "streaming_event_ingest": (stream_jobs.streaming_event_ingest, event_sql.STREAMING_EVENT_INGEST),
     "streaming_daily_brand_views": (stream_jobs.streaming_daily_brand_views, event_sql.STREAMING_DAILY_BRAND_VIEWS),
+    "similar_brands": (insights.similar_brands, insight_sql.SIMILAR_BRANDS),
+    "dwell_before_order": (insights.dwell_before_order, insight_sql.DWELL_BEFORE_ORDER),
+    "recall_backtest": (insights.recall_backtest, insight_sql.RECALL_BACKTEST),
+    "streaming_recent_brands": (stream_jobs.streaming_recent_brands, insight_sql.STREAMING_RECENT_BRANDS),
     "streaming_weekly_dwell": (stream_jobs.streaming_weekly_dwell, event_sql.STREAMING_WEEKLY_DWELL),
 }
 
