@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.functions.sparse import parse_tokens
+from affinity.functions.fm_parts import linear_sum, part_sums, twice_pairwise
 
 # Reference model constants: bias in tenths, factor count, linear weight rule and factor rule.
 BIAS_TENTHS = 1
@@ -52,43 +52,46 @@ def _saved_weights(weights: Row) -> tuple[int, Callable[[Column], Column], Calla
     return weights.bias, lambda i: F.get(linear, i.cast("int")), lambda i, f: F.get(factors[f], i.cast("int"))
 
 
+def _model(weights: Row | None) -> tuple[int, Callable[[Column], Column], Callable[[Column, int], Column]]:
+    return (BIAS_TENTHS, linear_weight_tenths, factor_weight_tenths) if weights is None else _saved_weights(weights)
+
+
+def _micros(parts: list[Column], bias: int) -> Column:
+    # twice the pairwise sum is even: it is halved exactly
+    return F.lit(bias * 100000).cast("bigint") + linear_sum(parts) * 1000 + F.shiftright(twice_pairwise(parts, FACTORS), 1)
+
+
+def _decimal(micros: Column) -> Column:
+    return (micros.cast("decimal(18,0)") / F.lit(1000000)).cast("decimal(18,6)")
+
+
+def profile_sums(features: Column, weights: Row | None = None) -> Column:
+    """The sums of one profile's features, in integers, for :func:`pair_margin`."""
+    _, linear, factor = _model(weights)
+    return part_sums(features, _hundredths, linear, factor, FACTORS)
+
+
+def pair_margin(user: Column, brand: Column, ismatch: Column, match_index: int, weights: Row | None = None) -> Column:
+    """Exact margin of a pair from the sums of both profiles and whether they match."""
+    bias, linear, factor = _model(weights)
+    flag, place = F.when(ismatch == 1, 100).otherwise(0).cast("bigint"), F.lit(match_index)  # hundredths, as all values
+    terms = [factor(place, f) * flag for f in range(FACTORS)]
+    match = {"lin": linear(place) * flag, "q": sum((t * t for t in terms[1:]), terms[0] * terms[0])} | {f"s{f}": t for f, t in enumerate(terms)}
+    return _decimal(_micros([user, brand, match], bias))
+
+
 def margin_micros(features: Column, weights: Row | None = None) -> Column:
     """The margin times 1e6 as a bigint, from a sparse feature text.
 
-    ``weights`` is the row of a saved :func:`weight_table`; without it the formulas are used.
-
-    One ``aggregate`` pass over the parsed entries accumulates the linear sum and, per factor,
-    ``s_f = sum_i v_if x_i`` and ``q_f = sum_i (v_if x_i)^2`` (integer units); its finishing step
-    combines them, so the text is parsed once per row.
+    ``weights`` is the row of a saved :func:`weight_table`; without it the formulas are used. The text is parsed once.
     """
-    bias, linear_weight, factor_weight = (BIAS_TENTHS, linear_weight_tenths, factor_weight_tenths) if weights is None else _saved_weights(weights)
-    entries = F.transform(parse_tokens(features),
-                          lambda e: F.struct(e["idx"].cast("bigint").alias("i"),
-                                             _hundredths(e["txt"]).alias("x")))
-    zero = F.lit(0).cast("bigint")
-    fields = ["lin"] + [f"s{f}" for f in range(FACTORS)] + [f"q{f}" for f in range(FACTORS)]
-    start = F.struct(*[zero.alias(name) for name in fields])
-
-    def step(acc: Column, e: Column) -> Column:
-        updated = [(acc["lin"] + linear_weight(e["i"]) * e["x"]).alias("lin")]
-        terms = [factor_weight(e["i"], f) * e["x"] for f in range(FACTORS)]
-        updated += [(acc[f"s{f}"] + terms[f]).alias(f"s{f}") for f in range(FACTORS)]
-        updated += [(acc[f"q{f}"] + terms[f] * terms[f]).alias(f"q{f}") for f in range(FACTORS)]
-        return F.struct(*updated)
-
-    def finish(acc: Column) -> Column:
-        total = F.lit(bias * 100000).cast("bigint") + acc["lin"] * 1000
-        for f in range(FACTORS):
-            # s*s - q is twice the pairwise sum, hence even: halve it exactly.
-            total = total + F.shiftright(acc[f"s{f}"] * acc[f"s{f}"] - acc[f"q{f}"], 1)
-        return total
-
-    return F.aggregate(entries, start, step, finish)
+    bias, linear, factor = _model(weights)
+    return part_sums(features, _hundredths, linear, factor, FACTORS, lambda sums: _micros([sums], bias))
 
 
 def fixed_margin(features: Column, weights: Row | None = None) -> Column:
     """Exact decimal(18,6) margin of the reference model."""
-    return (margin_micros(features, weights).cast("decimal(18,0)") / F.lit(1000000)).cast("decimal(18,6)")
+    return _decimal(margin_micros(features, weights))
 
 
 def sigmoid(margin: Column) -> Column:

@@ -7,7 +7,9 @@ bounded by the brand dimension and the optimizer broadcasts it when its size all
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.sparse import join_features
@@ -27,6 +29,19 @@ def assemble_pairs(pairs: DataFrame, user_key: str, brand_key: str, user_feature
     return joined.drop("_uf", "_ud", "_bf", "_bd")
 
 
+def pair_margins(pairs: DataFrame, user_features: DataFrame, brand_features: DataFrame, sums: Callable[[Column], Column],
+                 margin: Callable[[Column, Column, Column], Column], user_key: str = "userid") -> DataFrame:
+    """``pairs`` (a shopper's key and brand) with their ``margin``; pairs lacking either profile are dropped.
+
+    ``sums`` sees each profile's feature text once, before the joins; ``margin`` combines a shopper's and a brand's sums and
+    whether the two share a dominant category.
+    """
+    users = user_features.select(F.col("pcid").alias(user_key), sums(F.col("feat1")).alias("_us"), F.col("feat2").alias("_ud"))
+    brands = brand_features.select(F.col("brd_id").alias("brand"), sums(F.col("feat1")).alias("_bs"), F.col("feat2").alias("_bd"))
+    ismatch = F.when(F.arrays_overlap("_ud", "_bd"), 1).otherwise(0)
+    return pairs.join(users, user_key).join(brands, "brand").select(user_key, "brand", margin(F.col("_us"), F.col("_bs"), ismatch).alias("margin"))
+
+
 def training_examples(split_pairs: DataFrame, user_features: DataFrame, brand_features: DataFrame,
                       match_index: int) -> DataFrame:
     """(pcid, brand, label, split, ismatch, features) for split pairs with both profiles."""

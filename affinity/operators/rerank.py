@@ -9,16 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from affinity.functions.fixed_fm import fixed_margin
+from affinity.functions.fixed_fm import pair_margin, profile_sums
 from affinity.operators.brands import attach_brand
+from affinity.operators.examples import pair_margins
 from affinity.operators.lists import pack_ranked
 
 RERANK_DEPTH = 8
 
 
-def fixed_model_margins(vectors: DataFrame, key: str = "userid", weights: Row | None = None) -> DataFrame:
-    """(key, brand, margin decimal(18,6)) under the formula-defined reference model."""
-    return vectors.select(key, "brand", fixed_margin(F.col("features"), weights).alias("margin"))
+def fixed_model_margins(pairs: DataFrame, users: DataFrame, brands: DataFrame, match_index: int, weights: Row | None = None) -> DataFrame:
+    """(userid, brand, margin decimal(18,6)) of candidate pairs under the formula-defined reference model."""
+    return pair_margins(pairs, users, brands, lambda text: profile_sums(text, weights),
+                        lambda user, brand, ismatch: pair_margin(user, brand, ismatch, match_index, weights))
 
 
 def rank_named(scored: DataFrame, dimension: DataFrame, score_col: str = "margin", k: int = RERANK_DEPTH,

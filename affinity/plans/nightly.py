@@ -63,10 +63,7 @@ def run(spark: SparkSession, tables_dir: str, target_date: str = DEFAULT_TARGET_
 
     reranking.save_bundle(t, profiles)
     loaded = FM.load(spark, table_path(folder, "model"))
-    vectors = EX.scoring_vectors(EX.candidate_tokens(t.sterm_candidates), profiles.users, profiles.brands,
-                                 profiles.match_index)
-    scored = FM.margins(loaded, vectors, profiles.width).select("userid", "brand", "margin")
-    ranked = RR.rank_named(scored, B.brand_dimension(t.deal_item_extra, t.brand_master))
+    ranked = learned.rank_candidates(t, loaded, profiles)
     reranked_path = write_table(RR.pack_reranked(ranked), root, learned.RERANKED_TABLE)
     summary.append(("rerank", reranked_path, spark.read.orc(reranked_path).count()))
 

@@ -48,7 +48,7 @@ def saved_bundle(t: Tables, saved_on: str | None = None) -> tuple[Profiles, Row]
 
 def _ranked_fixed(t: Tables, profiles: Profiles | None = None, weights: Row | None = None) -> DataFrame:
     profiles = profiles or build_profiles(t)
-    margins = RR.fixed_model_margins(candidate_vectors(t, profiles), weights=weights)
+    margins = RR.fixed_model_margins(EX.candidate_tokens(t.sterm_candidates), profiles.users, profiles.brands, profiles.match_index, weights)
     return RR.rank_named(margins, B.brand_dimension(t.deal_item_extra, t.brand_master))
 
 
@@ -78,8 +78,7 @@ def rerank_recall_list_fixed_model(spark: SparkSession, tables_dir: str) -> Data
     t = Tables(spark, tables_dir)
     profiles = build_profiles(t)
     pairs = ranked_named(t).select("userid", "brand").distinct()
-    vectors = EX.scoring_vectors(pairs, profiles.users, profiles.brands, profiles.match_index)
-    margins = RR.fixed_model_margins(vectors)
+    margins = RR.fixed_model_margins(pairs, profiles.users, profiles.brands, profiles.match_index)
     return RR.rank_named(margins, B.brand_dimension(t.deal_item_extra, t.brand_master))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from affinity.functions.fixed_fm import fixed_margin, sigmoid
 from affinity.operators import examples as EX
 from affinity.operators import labels as LB
+from affinity.operators import rerank as RR
 from affinity.operators.metrics import exact_auc
 from affinity.plans.profiles import Profiles, build_profiles
 from affinity.session import output_root
@@ -71,8 +72,9 @@ def candidate_scoring_vectors(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def fixed_fm_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    vectors = candidate_scoring_vectors(spark, tables_dir)
-    return vectors.select("userid", "brand", fixed_margin(F.col("features")).alias("margin"))
+    t = Tables(spark, tables_dir)
+    profiles = build_profiles(t)
+    return RR.fixed_model_margins(EX.candidate_tokens(t.sterm_candidates), profiles.users, profiles.brands, profiles.match_index)
 
 
 def fixed_fm_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
