@@ -1,22 +1,17 @@
 """Short-term candidates: per eligible shopper, the k best eligible brands by dwell.
 
 score = observed dwell for a visited pair, the SVD++ prediction otherwise. Every shopper is scored
-against every eligible brand, so the work is (shoppers x brands); it is done inside tasks with
-NumPy against a broadcast brand-factor matrix and only the k best rows per shopper leave a task,
-so no (shopper, brand) cross product is ever materialised or shuffled.
-
-The broadcast is size-checked: brand factors are cut into chunks of at most
-``max_brands_per_pass`` brands; each chunk is one pass emitting each shopper's top k within the
-chunk, and a final per-shopper window keeps the overall top k when there is more than one chunk.
+against every eligible brand, so the work is (shoppers x brands). Shoppers and brands are dealt to
+blocks of bounded size, and each task takes one block of either: it scores them with one matrix
+product and emits the k best of each shopper, and a window per shopper merges those of all brand blocks. No
+(shopper, brand) cross product is materialised or shuffled, and no factors pass through the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,71 +24,55 @@ OUTPUT_SCHEMA = T.StructType([
     T.StructField("score", T.DoubleType()),
     T.StructField("observed", T.BooleanType()),
 ])
-# Largest shopper-by-brand block scored at once inside a task (doubles).
-BLOCK_CELLS = 4_000_000
+# Shoppers and brands in a block, about.
+SHOPPERS, BRANDS = 5_000, 5_000
 
 
-def _top_k_scorer(brand_ids: list[str], bias: np.ndarray, factors: np.ndarray, mean: float, std: float, k: int):
-    index = {b: j for j, b in enumerate(brand_ids)}
-    ids = np.array(brand_ids, dtype=object)
-    order_key = np.argsort(ids.astype(str), kind="stable")
-    rank_of = np.empty(len(ids), dtype=np.int64)
-    rank_of[order_key] = np.arange(len(ids))
-    keep = min(k, len(ids))
+def _best_in_block(mean: float, std: float, k: int):
+    def score(shoppers: pd.DataFrame, brands: pd.DataFrame) -> pd.DataFrame:
+        if shoppers.empty or brands.empty:
+            return pd.DataFrame(columns=OUTPUT_SCHEMA.fieldNames())
+        brands = brands.sort_values("brd_id", ignore_index=True)
+        ids, keep = brands["brd_id"].to_numpy(), min(k, len(brands))
+        place = {brand: i for i, brand in enumerate(ids)}
+        scores = (shoppers["bu"].to_numpy()[:, None] + brands["bi"].to_numpy() + np.stack(shoppers["pz"]) @ np.stack(brands["q"]).T) * std + mean
+        seen = np.zeros(scores.shape, dtype=bool)
+        for row, (visited, dwell) in enumerate(zip(shoppers["seen_brands"], shoppers["seen_dwell"])):
+            own = [(place[brand], value) for brand, value in zip(visited, dwell) if brand in place]
+            if own:
+                columns, values = zip(*own)
+                scores[row, list(columns)], seen[row, list(columns)] = values, True
+        # best score first; equal scores by brand id
+        columns = np.argsort(-scores, axis=1, kind="stable")[:, :keep].reshape(-1)
+        rows = np.repeat(np.arange(len(shoppers)), keep)
+        return pd.DataFrame({"pcid": shoppers["pcid"].to_numpy()[rows], "rnk": np.tile(np.arange(1, keep + 1, dtype=np.int32), len(shoppers)),
+                             "brd_id": ids[columns], "score": scores[rows, columns], "observed": seen[rows, columns]})
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            step = max(1, BLOCK_CELLS // max(1, len(ids)))
-            for start in range(0, len(pdf), step):
-                part = pdf.iloc[start:start + step]
-                if part.empty:
-                    continue
-                pz = np.stack(part["pz"].to_numpy())
-                s = (part["bu"].to_numpy()[:, None] + bias[None, :] + pz @ factors.T) * std + mean
-                seen = np.zeros(s.shape, dtype=bool)
-                for row, (brands, dwell) in enumerate(zip(part["seen_brands"], part["seen_dwell"])):
-                    cols = [index[b] for b in brands if b in index]
-                    vals = [d for b, d in zip(brands, dwell) if b in index]
-                    s[row, cols] = vals
-                    seen[row, cols] = True
-                # Best score first; equal scores by brand id.
-                order = np.lexsort((np.broadcast_to(rank_of, s.shape), -s), axis=1)[:, :keep]
-                rows = np.repeat(np.arange(len(part)), keep)
-                cols = order.reshape(-1)
-                yield pd.DataFrame({
-                    "pcid": part["pcid"].to_numpy()[rows],
-                    "rnk": np.tile(np.arange(1, keep + 1, dtype=np.int32), len(part)),
-                    "brd_id": ids[cols],
-                    "score": s[rows, cols],
-                    "observed": seen[rows, cols],
-                })
     return score
 
 
-def candidates(model: SVDppModel, ratings: DataFrame, k: int = 10, max_brands_per_pass: int = 20000) -> DataFrame:
+def candidates(model: SVDppModel, ratings: DataFrame, k: int = 10, shoppers_per_block: int = SHOPPERS, brands_per_block: int = BRANDS) -> DataFrame:
     """(pcid, rnk, brd_id, score, observed) for every shopper of ``ratings``."""
     seen = ratings.groupBy("pcid").agg(
         F.sort_array(F.collect_list(F.struct("brd_id", "dwell_sec"))).alias("seen"))
     shoppers = model.users.join(seen, "pcid").select(
         "pcid", "bu", F.zip_with("p", "z", lambda a, b: a + b).alias("pz"),
         F.col("seen.brd_id").alias("seen_brands"), F.col("seen.dwell_sec").alias("seen_dwell"))
-    n_brands = model.brands.count()
-    passes = []
-    for start in range(0, n_brands, max_brands_per_pass):
-        chunk = (model.brands.orderBy("brd_id").offset(start).limit(max_brands_per_pass)
-                 .select("brd_id", "bi", "q").collect())
-        scorer = _top_k_scorer([r["brd_id"] for r in chunk], np.array([r["bi"] for r in chunk], dtype=float),
-                               np.array([r["q"] for r in chunk], dtype=float), model.mean, model.std, k)
-        passes.append(shoppers.mapInPandas(scorer, OUTPUT_SCHEMA))
-    if not passes:
+    parts, blocks = -(-model.users.count() // shoppers_per_block), -(-model.brands.count() // brands_per_block)
+    if not parts or not blocks:
         return ratings.sparkSession.createDataFrame([], OUTPUT_SCHEMA)
-    if len(passes) == 1:
-        return passes[0]
-    merged = passes[0]
-    for p in passes[1:]:
-        merged = merged.unionByName(p)
+
+    def dealt(key: str, n: int) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    left = shoppers.withColumn("part", dealt("pcid", parts)).withColumn("block", every(blocks))
+    right = model.brands.select("brd_id", "bi", "q", dealt("brd_id", blocks).alias("block")).withColumn("part", every(parts))
+    best = left.groupBy("part", "block").cogroup(right.groupBy("part", "block")).applyInPandas(_best_in_block(model.mean, model.std, k), OUTPUT_SCHEMA)
     order = Window.partitionBy("pcid").orderBy(F.col("score").desc(), F.col("brd_id"))
-    return (merged.withColumn("rnk", F.row_number().over(order).cast("int")).where(F.col("rnk") <= k)
+    return (best.withColumn("rnk", F.row_number().over(order).cast("int")).where(F.col("rnk") <= k)
             .select(*OUTPUT_SCHEMA.fieldNames()))
 
 

@@ -46,8 +46,8 @@ def test_svdpp_beats_the_global_mean(spark, tmp_path):
 def test_chunked_candidates_equal_one_pass(spark, tmp_path):
     ratings = _planted_dwell(spark, tmp_path, shoppers=25, brands=9, seed=5)
     model = SV.fit(ratings, SV.SVDppSettings(rank=2, steps=5))
-    one = ST.candidates(model, ratings, k=4, max_brands_per_pass=1000)
-    chunked = ST.candidates(model, ratings, k=4, max_brands_per_pass=2)
+    one = ST.candidates(model, ratings, k=4)
+    chunked = ST.candidates(model, ratings, k=4, shoppers_per_block=3, brands_per_block=2)
     cols = ["pcid", "rnk", "brd_id", "observed"]
     assert sorted(map(tuple, one.select(cols).collect())) == sorted(map(tuple, chunked.select(cols).collect()))
     observed = {(r["pcid"], r["brd_id"]): r["dwell_sec"] for r in ratings.collect()}
