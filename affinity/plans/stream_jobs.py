@@ -43,12 +43,18 @@ def streaming_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return IN.read_clean(spark, run_ingest(spark, tables_dir))
 
 
-def streaming_daily_brand_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_daily_brand_views(spark: SparkSession, tables_dir: str, log_ended: bool = True) -> DataFrame:
+    """Daily views and viewers of each brand, one row once a day is final.
+
+    A day is final when arrivals have passed its limit. Once the log has ended, nothing can arrive any more and the days
+    still open are final as well; for a log that only pauses, ``log_ended`` is False.
+    """
     events = run_ingest(spark, tables_dir, BRAND_VIEWS_SINK + "_events")
     sink, checkpoint = _paths(spark, tables_dir, BRAND_VIEWS_SINK)
     product = Tables(spark, tables_dir).product_master
     RO.start_append(RO.daily_brand_views(IN.clean_stream(spark, events), product), sink, checkpoint).awaitTermination()
-    return RO.read_sink(spark, sink, BRAND_VIEWS_SCHEMA)
+    final = RO.read_sink(spark, sink, BRAND_VIEWS_SCHEMA)
+    return final.unionByName(RO.open_brand_views(spark, checkpoint)) if log_ended else final
 
 
 def streaming_weekly_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:

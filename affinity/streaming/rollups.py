@@ -6,7 +6,8 @@ period's limit, and the watermark follows arrival time (see :func:`with_arrival_
 the log arrives in ``ingest_ts`` order, once arrivals pass a period's limit the period is
 complete and its state is dropped.
 
-The daily brand rollup runs in append mode: each day is emitted once, when final. The weekly
+The daily brand rollup runs in append mode: each day is emitted once, when final. Days that are still open when
+the log has ended are final, too; :func:`open_brand_views` has them. The weekly
 dwell rollup runs in update mode into a changelog (see :func:`start_changelog`), so windows that
 are still open when the input is drained are visible as they stand, and later batches replace them.
 
@@ -134,3 +135,21 @@ def start_append(frame: DataFrame, sink: str, checkpoint: str):
 
 def read_sink(spark: SparkSession, sink: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(sink)
+
+
+def open_brand_views(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """(dt, brd_id, views, viewers) of the days that :func:`daily_brand_views` has counted but not yet emitted.
+
+    They are read from the query's state, which stays as it is: after a stop, the stream goes on counting them.
+    """
+    empty = spark.createDataFrame([], "dt date, brd_id string, views bigint, viewers bigint")
+    try:
+        operators = spark.read.format("state-metadata").load(checkpoint).select("operatorId").distinct().collect()
+    except AnalysisException:  # nothing has been counted yet
+        return empty
+    for row in operators:
+        state = spark.read.format("statestore").option("operatorId", row["operatorId"]).load(checkpoint)
+        if "pcid" in state.schema["key"].dataType.fieldNames():
+            per_shopper = state.select("key.*", F.col("value.count").alias("n")).where("n > 0")
+            return per_shopper.groupBy("dt", "brd_id").agg(F.sum("n").alias("views"), F.count("pcid").alias("viewers"))
+    return empty

@@ -15,6 +15,7 @@ from affinity.session import output_root
 from affinity.sources.sinks import read_table
 from affinity.sources.tables import Tables
 from affinity.streaming import ingest as IN
+from affinity.streaming import recent as RE
 from affinity.streaming import rollups as RO
 
 WEEK_KEY = ["window_start", "pcid", "brd_id"]
@@ -118,3 +119,49 @@ def test_day_rerun_without_events_empties_that_day_only(spark, sf0001, tmp_path)
     assert event_jobs.daily_rollup_day_rerun(spark, tables, day).count() == 0
     stored = read_table(spark, output_root(spark, tables), "daily_user_brand", "parquet", rollup.schema)
     assert {str(r.dt): r["count"] for r in stored.groupBy("dt").count().collect()} == {d: n for d, n in before.items() if d != day}
+
+
+def _brand_views(spark, source, tables: str, out, ended: bool):
+    """(dt, brand, views, viewers) after draining ``source``, with or without the end of the log."""
+    events = _run(spark, source, out, "views_events")
+    sink, checkpoint = str(out / "views"), str(out / "_cp_views")
+    RO.start_append(RO.daily_brand_views(IN.clean_stream(spark, events), Tables(spark, tables).product_master), sink, checkpoint).awaitTermination()
+    final = RO.read_sink(spark, sink, "dt date, brd_id string, views bigint, viewers bigint")
+    return sorted(map(tuple, (final.unionByName(RO.open_brand_views(spark, checkpoint)) if ended else final).collect()))
+
+
+def test_last_days_appear_once_when_the_log_ends(spark, sf0001, tmp_path):
+    """The log is cut where days are still open; read to there in one go or with a stop, ending it emits them once."""
+    log = pq.read_table(os.path.join(sf0001, "shop_events.parquet")).sort_by("ingest_ts")
+    cut, out = tmp_path / "cut", tmp_path / "out"
+    for folder in (cut, out):
+        folder.mkdir()
+    half = log.num_rows // 2
+    pq.write_table(log.slice(0, half // 2), str(cut / "shop_events_0.parquet"))
+    paused = _brand_views(spark, cut, sf0001, out, ended=False)
+    pq.write_table(log.slice(half // 2, half - half // 2), str(cut / "shop_events_1.parquet"))
+    ended = _brand_views(spark, cut, sf0001, out, ended=True)
+    assert set(paused) < set(ended) and _brand_views(spark, cut, sf0001, out, ended=True) == ended
+    views = log.slice(0, half).to_pandas().drop_duplicates("event_id")
+    views = views[views["event_type"].str.strip(" \t").str.lower() == "view"].merge(
+        pq.read_table(os.path.join(sf0001, "product_master.parquet")).to_pandas().dropna(subset=["brd_id"])[["prd_id", "brd_id"]], on="prd_id")
+    day = views["event_ts"].dt.floor("D")
+    counted = views[views["ingest_ts"] < day + pd.Timedelta(days=3)].assign(dt=day.dt.date)
+    want = counted.groupby(["dt", "brd_id"]).agg(views=("event_id", "size"), viewers=("pcid", "nunique")).reset_index()
+    assert ended == sorted(map(tuple, want.itertuples(index=False)))
+
+
+def test_recent_brands_do_not_depend_on_order_or_repeats(spark, sf0001, tmp_path):
+    log = pq.read_table(os.path.join(sf0001, "shop_events.parquet"))
+    product = Tables(spark, sf0001).product_master
+    results = []
+    for name, order, parts in (("once", "ascending", 1), ("backward", "descending", 3)):
+        folder = tmp_path / name
+        folder.mkdir()
+        rows = log.sort_by([("event_ts", order)])
+        for i in range(parts):
+            pq.write_table(rows.slice(i * rows.num_rows // parts), str(folder / f"shop_events_{i}.parquet"))  # later parts repeat earlier rows
+            sink = str(tmp_path / f"{name}_lists")
+            RO.start_changelog(RE.recent_brands(IN.read_log_stream(spark, str(folder)), product), sink, str(tmp_path / f"_cp_{name}")).awaitTermination()
+        results.append(sorted(map(tuple, RE.ranked(RO.read_latest(spark, sink, RE.SCHEMA, ["pcid", "part"])).collect())))
+    assert results[0] == results[1] and len(results[0]) > 100
