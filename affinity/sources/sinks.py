@@ -97,7 +97,8 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "orc", sche
         raise FileNotFoundError(f"no table {name} in {root}")
     reader = spark.read.format(fmt) if schema is None else spark.read.format(fmt).schema(schema)
     if len(versions) == 1 and versions[0][1] is None:
-        return reader.load(versions[0][0])
+        stored = reader.load(versions[0][0])
+        return stored if schema is None else stored.select(*schema.fieldNames())
     paths, seen = [], set()
     for folder, partitions in versions:
         store, pattern = _files(spark, f"{folder}/*=*")
