@@ -17,7 +17,6 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.operators import brands as B
 from affinity.operators import examples as EX
 from affinity.operators import fm as FM
 from affinity.operators import rerank as RR
