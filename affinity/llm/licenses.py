@@ -24,7 +24,11 @@ SENTENCES = {
     "mit-condition": ["The above copyright notice and this permission notice shall be included in all copies or substantial "
                       "portions of the Software."],
     "isc-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                  "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+                  "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
                   "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    "0bsd-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                   "hereby granted."],
     "apache-2-notice": ["Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0",
                         "This project is licensed under the Apache License, Version 2.0."],
     "apache-2-terms": ['Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
@@ -62,15 +66,20 @@ SENTENCES = {
                    "following disclaimer in the documentation and/or other materials provided with the distribution."],
     "bsd-names": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
                   "products derived from this software without specific prior written permission."],
+    "bsd-advertising": ["All advertising materials mentioning features or use of this software must display the following "
+                        "acknowledgement:"],
+    "bsd-product": ["This product includes software developed by the copyright holder."],
 }
 
 #: Licence, and the sentence identifiers that state it, in order.
 RULES = [
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-product", "bsd-names"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("MIT", ["mit-grant", "mit-condition"]),
     ("MIT", ["mit-notice"]),
     ("ISC", ["isc-grant"]),
+    ("0BSD", ["0bsd-grant"]),
     ("Apache-2.0", ["apache-2-terms", "apache-2-copy"]),
     ("Apache-2.0", ["apache-2-terms"]),
     ("Apache-2.0", ["apache-2-notice"]),
@@ -102,7 +111,6 @@ NAMED = {
     "Unlicense": ("unlicense-notice", []),
     "CC0-1.0": ("cc0-1", ["CC0", "CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal", "Creative Commons CC0 1.0 Universal License"]),
     "MIT OR Apache-2.0": ("mit-or-apache-2", ["Apache-2.0 OR MIT"]),
-    "GPL-2.0-only WITH Linux-syscall-note": ("gpl-2-syscall", ["GPL-2.0 WITH Linux-syscall-note"]),
 }
 for _version in ("4.0", "3.0"):
     for _kind, _words in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
@@ -125,10 +133,17 @@ for _licence, (_id, _names) in NAMED.items():
     if (_licence, [_id]) not in RULES:
         RULES.append((_licence, [_id]))
 
+#: SPDX identifiers of exceptions that a tag may add to a licence with WITH.
+EXCEPTIONS = ["Linux-syscall-note", "Classpath-exception-2.0", "GCC-exception-2.0", "GCC-exception-3.1", "LLVM-exception",
+              "Autoconf-exception-2.0", "Autoconf-exception-3.0", "Bison-exception-2.2", "Font-exception-2.0", "Libtool-exception",
+              "OCaml-LGPL-linking-exception", "OpenJDK-assembly-exception-1.0", "Qt-GPL-exception-1.0", "WxWindows-exception-3.1"]
+
 #: Every known sentence has one of these; texts without any need no further look.
-CUES = r"(?i)licen[sc]|permission|redistribution|copyright|unencumbered|(?:released|distributed|available)\s+under"
+CUES = r"(?i)licen[sc]|permission|redistribution|copyright|unencumbered|advertising\s+materials|includes\s+software|(?:released|distributed|available)\s+under"
 #: The colon of an SPDX tag and the point of "v. 2.0" end no sentence.
 SENTENCE_END = r"(?<=[.!?:])(?<!(?i:SPDX-License-Identifier:))(?<![ (][vV]\.)\s+(?![a-z])"
+#: An empty line, or the end of a line with an SPDX tag, which never runs on.
+PARAGRAPH_END = r"\n[ \t\r#*;/-]*\n|\n(?<=SPDX-License-Identifier:[^\n]{1,200}\n)"
 #: An end of line, with the sign that opens each line of a comment.
 LINE_END = r"[ \t]*[\r\n]+[ \t]*(?:[*#;/-]+[ \t]*)?"
 
@@ -138,22 +153,46 @@ NOTICE = (r"^(?:this (?:work|project|software|program|library|package|file|code|
           r"(?:licensed|released|distributed|available|made available) under (?:the terms of )?(?:the )?")
 
 
+#: What differs between copies of one normalised sentence, and what stands for it: beginnings of notices, pointers to a
+#: licence file, and the names that licences leave to be filled in.
+VARIANTS = [
+    (NOTICE, "licensed under "),
+    (r" (?:see|as found in|as described in) (?:the )?(?:accompanying |included )?(?:file )?(?:licen[cs]e|copying)(?: .*)?$", ""),
+    (r"^(?:neither the names? of .{1,400}? may be used|the names? of .{1,400}? may not be used)(?= to endorse )",
+     "neither the name of the copyright holder nor the names of its contributors may be used"),
+    (r"^this product includes software developed (?:by|at|for) .*$", "this product includes software developed by the copyright holder"),
+]
+#: How a normalised SPDX tag begins, and where its expression is cut: AND parts licences, OR and WITH stay as links.
+TAG = "spdx license identifier "
+TAG_PARTS = r" and |(?= with )|(?= or (?!later))|(?<= or )(?!later)"
+
+
 def normalise(sentence: str) -> str:
-    """Lower case, one space for whatever is neither letter nor digit, and one beginning for all notices."""
+    """Lower case, one space for whatever is neither letter nor digit, and one form for all variants."""
     words = re.sub(r"[^\w]+", " ", re.sub(r"(?<=\.\d)\+", " or later", sentence.lower()), flags=re.ASCII).strip()
-    return re.sub(NOTICE, "licensed under ", words)
+    for pattern, form in VARIANTS:
+        words = re.sub(pattern, form, words)
+    return words
 
 
 def _known(sentences: Column) -> Column:
     """Each sentence's identifier, an empty string for unknown ones; numbers of clauses are left out."""
     forms = {normalise(form): name for name, forms in SENTENCES.items() for form in forms}
+    forms |= {" or ": "or"} | {f" with {normalise(name)}": f"with {name}" for name in EXCEPTIONS}
     known = F.create_map(*[F.lit(x) for pair in forms.items() for x in pair])
 
     def plain(s: Column) -> Column:
         words = F.trim(F.regexp_replace(F.regexp_replace(F.lower(s), r"(?<=\.\d)\+", " or later"), r"[^a-z0-9_]+", " "))
-        return F.regexp_replace(words, NOTICE, "licensed under ")
+        for pattern, form in VARIANTS:
+            words = F.regexp_replace(words, pattern, form)
+        return words
+
+    def tag_parts(s: Column) -> Column:
+        parts = F.transform(F.split(F.substring(s, len(TAG) + 1, 1 << 30), TAG_PARTS),
+                            lambda part: F.when(part.startswith(" "), part).otherwise(F.concat(F.lit(TAG), part)))
+        return F.when(s.startswith(TAG) & F.try_element_at(known, s).isNull(), parts).otherwise(F.array(s))
 
-    clean = F.transform(sentences, plain)
+    clean = F.flatten(F.transform(F.transform(sentences, plain), tag_parts))
     return F.transform(F.filter(clean, lambda s: s.rlike("[a-z]")), lambda s: F.coalesce(F.try_element_at(known, s), F.lit("")))
 
 
@@ -168,13 +207,14 @@ def sentence_ids(text: Column) -> Column:
         running = _known(F.split(F.regexp_replace(paragraph, LINE_END, " "), SENTENCE_END))
         return F.when(F.size(F.array_remove(running, "")) > F.size(F.array_remove(by_line, "")), running).otherwise(by_line)
 
-    return F.flatten(F.transform(F.split(text, r"\n[ \t\r#*;/-]*\n"), of_paragraph))
+    return F.flatten(F.transform(F.split(text, PARAGRAPH_END), of_paragraph))
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, sentence_ids, licenses) for every row: known sentences and the licences they state, in order.
 
-    A licence that is stated twice appears twice. Null and empty texts have none. Repeated rows and
+    An SPDX tag gives each licence that AND joins; choices stay together as ``A OR B``, exceptions as ``A WITH E``. Unknown
+    parts of a tag are left out. A licence that is stated twice appears twice. Null and empty texts have none. Repeated rows and
     rows without an id keep their own row. Other columns are not read.
     """
     found = docs.select(F.col(id_col).alias("id"), F.when(F.col(text_col).rlike(CUES), sentence_ids(F.col(text_col))).alias("ids"))
@@ -182,6 +222,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     chain = F.array_join(F.transform("ids", lambda i: F.when(i == "", F.lit(".")).otherwise(F.concat(F.lit("<"), i, F.lit(">")))), "")
     for licence, ids in sorted(RULES, key=lambda rule: -len(rule[1])):
         chain = F.replace(chain, F.lit("".join(f"<{i}>" for i in ids)), F.lit("{" + licence + "}"))
+    chain = F.replace(F.regexp_replace(chain, r"\}<with ([^>]*)>", " WITH $1}"), F.lit("}<or>{"), F.lit(" OR "))
     none = F.array().cast("array<string>")
     return found.select(F.col("id").alias(id_col), F.coalesce(F.filter("ids", lambda i: i != ""), none).alias("sentence_ids"),
                         F.coalesce(F.regexp_extract_all(chain, F.lit(r"\{([^}]*)\}")), none).alias("licenses"))

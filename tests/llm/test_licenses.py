@@ -53,3 +53,56 @@ def test_common_notices_and_tags(spark):
     }
     got = licenses.find_licenses(spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")).collect()
     assert {r.doc_id: r.licenses for r in got} == {i: [x] for i, x in enumerate(cases.values())}
+
+
+def test_tags_with_several_licences_and_exceptions(spark):
+    cases = {
+        "# SPDX-License-Identifier: MIT AND Apache-2.0": ["MIT", "Apache-2.0"],
+        "/* SPDX-License-Identifier: GPL-2.0+ WITH Linux-syscall-note */": ["GPL-2.0-or-later WITH Linux-syscall-note"],
+        "// SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception": ["Apache-2.0 WITH LLVM-exception"],
+        "SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0": ["GPL-2.0-only WITH Classpath-exception-2.0"],
+        "SPDX-License-Identifier: (GPL-2.0-or-later OR BSD-3-Clause)": ["GPL-2.0-or-later OR BSD-3-Clause"],
+        "SPDX-License-Identifier: ((GPL-2.0 WITH Linux-syscall-note) OR MIT) AND ISC": ["GPL-2.0-only WITH Linux-syscall-note OR MIT", "ISC"],
+        "SPDX-License-Identifier: LicenseRef-Own AND MIT": ["MIT"], "SPDX-License-Identifier: LicenseRef-Own": [],
+        "SPDX-License-Identifier:": [], "SPDX-License-Identifier: AND OR WITH": [],
+    }
+    got = licenses.find_licenses(spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.licenses for r in got} == dict(enumerate(cases.values()))
+
+
+def test_licence_texts_as_projects_fill_them_in(spark):
+    """The licences' own words; the organisations in them are made up for the test."""
+    grant = """Copyright (c) 2011, Example Labs, Inc.
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+"""
+    two = """
+    * Redistributions of source code must retain the above copyright notice,
+      this list of conditions and the following disclaimer.
+    * Redistributions in binary form must reproduce the above copyright notice,
+      this list of conditions and the following disclaimer in the documentation
+      and/or other materials provided with the distribution.
+"""
+    names = """    * Neither the name of Example Labs, Inc. nor the names of its contributors may
+      be used to endorse or promote products derived from this software without
+      specific prior written permission.
+"""
+    author = """    * The name of the author may not be used to endorse or promote products
+      derived from this software without specific prior written permission.
+"""
+    advertising = """    * All advertising materials mentioning features or use of this software
+      must display the following acknowledgement:
+      This product includes software developed by the Example University and its contributors.
+"""
+    end = '\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY WARRANTIES ARE DISCLAIMED.\n'
+    isc = """Permission to use, copy, modify, and distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""
+    cases = [(grant + two + end, ["BSD-2-Clause"]), (grant + two + names + end, ["BSD-3-Clause"]), (grant + two + author + end, ["BSD-3-Clause"]),
+             (grant + two + advertising + names + end, ["BSD-4-Clause"]), (isc + end, ["ISC"]),
+             ("Released under the MIT license (see LICENSE).", ["MIT"]), ("This project is licensed under the MIT License - see the LICENSE.md file for details", ["MIT"])]
+    got = licenses.find_licenses(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.licenses for r in got} == {i: found for i, (_, found) in enumerate(cases)}
