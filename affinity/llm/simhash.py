@@ -1,12 +1,15 @@
 """SimHash near-duplicates, found by anchor points of a covering code.
 
-A fingerprint has 64 bits, cut into three blocks of 23, 23 and 18 bits. If two fingerprints differ
-in at most 4 bits, then they differ in at most one bit of a 23-bit block or in none of the 18-bit
-block (otherwise they would differ in at least 2 + 2 + 1 bits). In a 23-bit block the codewords of
-the binary Golay code serve as anchors: each block value lies within 3 bits of exactly one of them.
-A fingerprint has its home there and also visits every anchor within 3 + 1 bits, five or six in all,
-so two near fingerprints always meet at the home of either. In the 18-bit block each value is its
-own anchor. Comparison happens per anchor only, never between all fingerprints.
+A fingerprint has 64 bits, cut into three blocks of 21, 21 and 22 bits. If two fingerprints differ in
+at most 4 bits, then in some pair of blocks they differ in at most 2 bits, because each bit lies in two
+of the three pairs. In each block the codewords of the binary Golay code serve as anchors: every value
+lies within 3 bits of exactly one of them. A pair of blocks thus has 2^24 anchors, so an anchor stays
+small even for billions of fingerprints.
+
+Between two values that differ in at most 2 bits lies one that is at most one bit away from either. Its
+nearest anchor is within 3 bits of it in both blocks. A fingerprint is therefore copied to every anchor
+within 3 bits in both blocks, or within 3 + 1 in one of them: about 30 copies in all, however large the
+table is. Comparison happens per anchor only, never between all fingerprints.
 
 Equal fingerprints are one class from the start. An anchor with many classes is cut into a grid of
 cells of bounded size; each cell reports a spanning forest of its links, never all its pairs.
@@ -29,11 +32,13 @@ from affinity.session import scratch_table
 
 #: Generator polynomial of the binary Golay code of length 23.
 GOLAY = 0b101011100011
-#: First bit, number of bits, bits of difference allowed inside the block.
-BLOCKS = ((0, 23, 1), (23, 23, 1), (46, 18, 0))
+#: First bit and number of bits of each block.
+BLOCKS = ((0, 21), (21, 21), (42, 22))
 MAX_BITS = 4
 #: Most shingles whose bits are counted at once.
 _SLICE = 1 << 16
+#: Cells of up to this many rows are only looked into if they hold a near pair.
+_SMALL_CELL = 32
 
 
 def fingerprint_of(text: str | None, shingle_words: int = 4) -> int:
@@ -90,11 +95,9 @@ def _golay_errors() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def anchors_of(values: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(index of the value, anchor, whether it is the value's home) for uint64 fingerprints."""
-    first, length, allowed = BLOCKS[block]
+    """(index of the value, anchor, whether it is the nearest) for uint64 fingerprints: all anchors within 4 bits."""
+    first, length = BLOCKS[block]
     part = ((values >> np.uint64(first)) & np.uint64((1 << length) - 1)).astype(np.int64)
-    if not allowed:
-        return np.arange(len(part)), part, np.ones(len(part), bool)
     bits, table, sizes = _golay_errors()
     syndrome = np.zeros(len(part), np.int64)
     for i in range(length):
@@ -106,48 +109,57 @@ def anchors_of(values: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray,
 
 def _visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        values = batch["fp"].to_numpy(np.int64)
-        for block in range(len(BLOCKS)):
-            index, anchor, home = anchors_of(values.view(np.uint64), block)
-            yield pd.DataFrame({"anchor": anchor + (block << 32), "fp": values[index], "home": home})
-
-
-def _forest(home: np.ndarray, visitors: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray] | None:
-    """Links that join what is within ``max_bits``, at most one for each fingerprint given."""
-    apart = np.bitwise_count(home[:, None] ^ visitors[None, :])
-    near = (apart <= max_bits) & (apart > 0)
-    rows, cols = near.any(axis=1), near.any(axis=0)
-    if not rows.any():
-        return None
-    home, visitors, near = home[rows], visitors[cols], near[np.ix_(rows, cols)]
-    label, none = np.arange(len(visitors)), len(visitors)
-    while True:
-        left = np.where(near, label, none).min(axis=1)
-        new = np.minimum(label, np.where(near, left[:, None], none).min(axis=0))
+        fps = batch["fp"].to_numpy(np.int64)
+        found = [anchors_of(fps.view(np.uint64), block) for block in range(len(BLOCKS))]
+        for pair, (one, other) in enumerate(combinations(found, 2)):
+            nearest = [anchor[near] for _, anchor, near in (one, other)]
+            away = ~other[2]
+            index = np.concatenate((one[0], other[0][away]))
+            left = np.concatenate((one[1], nearest[0][other[0][away]]))
+            right = np.concatenate((nearest[1][one[0]], other[1][away]))
+            yield pd.DataFrame({"anchor": (pair << 46) | (left << 23) | right, "fp": fps[index]})
+
+
+def _forest(fps: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join what is within ``max_bits``, directly or over others: fewer than there are fingerprints."""
+    near = np.bitwise_count(fps[:, None] ^ fps[None, :]) <= max_bits
+    linked = near.sum(axis=1) > 1  # every fingerprint is near itself
+    fps, near = fps[linked], near[np.ix_(linked, linked)]
+    label = np.arange(len(fps))
+    while len(fps):
+        new = np.where(near, label, len(fps)).min(axis=1)
         if (new == label).all():
             break
         label = new
-    return np.concatenate((home, visitors)), np.concatenate((visitors[left], visitors[label]))
+    joined = label != np.arange(len(fps))
+    return fps[joined], fps[label[joined]]
+
+
+def _near_earlier(key: np.ndarray, fp: np.ndarray, max_bits: int) -> np.ndarray:
+    """Whether a row is near one of the few rows before it in its cell; small cells are thus judged all at once."""
+    near = np.zeros(len(key), bool)
+    for apart in range(1, _SMALL_CELL):
+        same = key[apart:] == key[:-apart]
+        if not same.any():
+            break
+        near[apart:] |= same & (np.bitwise_count(fp[apart:] ^ fp[:-apart]) <= max_bits)
+    return near
 
 
 def _compare(max_bits: int):
-    """Compares the home rows of each cell with its visitors; the rows come sorted by cell."""
-    def cells(key: np.ndarray, fp: np.ndarray, home: np.ndarray) -> pd.DataFrame:
-        cuts = np.flatnonzero(np.diff(key)) + 1
-        starts, ends = np.concatenate(([0], cuts)), np.concatenate((cuts, [len(key)]))
-        found = []
-        for s, e in zip(starts[ends - starts > 1].tolist(), ends[ends - starts > 1].tolist()):
-            at_home = home[s:e]
-            if (links := _forest(fp[s:e][at_home], np.unique(fp[s:e]), max_bits)) if at_home.any() else None:
-                found.append(links)
+    """Compares the fingerprints of each cell with each other; the rows come sorted by cell."""
+    def cells(key: np.ndarray, fp: np.ndarray) -> pd.DataFrame:
+        starts = np.concatenate(([0], np.flatnonzero(np.diff(key)) + 1))
+        sizes = np.diff(np.append(starts, len(key)))
+        worth = np.logical_or.reduceat(_near_earlier(key, fp, max_bits), starts) | (sizes > _SMALL_CELL)
+        found = [_forest(np.unique(fp[s:s + n]), max_bits) for s, n in zip(starts[worth].tolist(), sizes[worth].tolist())]
         a, b = (np.concatenate([f[i] for f in found]) if found else np.array([], np.uint64) for i in (0, 1))
-        return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)}).query("a != b")
+        return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: tuple[np.ndarray, ...] | None = None
         for batch in batches:
-            new = (batch["cell"].to_numpy(np.int64), batch["fp"].to_numpy(np.int64).view(np.uint64),
-                   batch["home"].to_numpy(bool))
+            new = (batch["cell"].to_numpy(np.int64), batch["fp"].to_numpy(np.int64).view(np.uint64))
             rows = tuple(map(np.concatenate, zip(held, new))) if held else new
             if not len(rows[0]):
                 continue
@@ -162,26 +174,22 @@ def _compare(max_bits: int):
     return run
 
 
-def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS, cell_rows: int = 2000) -> DataFrame:
+def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS, cell_rows: int = 1000) -> DataFrame:
     """(a, b): links that connect all distinct values of ``fp`` which differ in 1 to ``max_bits`` bits.
 
-    Not every close pair is named, but both its ends are always connected. ``cell_rows`` is about
-    how many fingerprints a cell of a crowded anchor compares with as many others.
+    Not every close pair is named, but both its ends are always connected. A cell of a crowded anchor
+    compares about twice ``cell_rows`` fingerprints with each other.
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"the anchors cover differences of up to {MAX_BITS} bits, not {max_bits}")
-    visits = fingerprints.select("fp").mapInPandas(_visits, "anchor long, fp long, home boolean")
+    visits = fingerprints.select("fp").mapInPandas(_visits, "anchor long, fp long")
     crowded = (visits.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > cell_rows)
                .select("anchor", F.ceil(F.col("n") / cell_rows).cast("int").alias("sides")))
     placed = visits.join(crowded, "anchor", "left").withColumn("sides", F.coalesce("sides", F.lit(1)))
-    own = F.pmod(F.xxhash64("fp"), F.col("sides"))
-    # every fingerprint visits; those at home also stand in the rows of the grid, against all visitors
-    others = F.sequence(F.lit(0), F.col("sides") - 1)
-    as_visitor = placed.select("anchor", "fp", F.lit(False).alias("home"), F.explode(
-        F.transform(others, lambda i: F.struct(i.cast("long").alias("i"), own.alias("j")))).alias("at"))
-    at_home = placed.where("home").select("anchor", "fp", "home", F.explode(
-        F.transform(others, lambda j: F.struct(own.alias("i"), j.cast("long").alias("j")))).alias("at"))
-    cells = as_visitor.unionByName(at_home).select(F.xxhash64("anchor", "at.i", "at.j").alias("cell"), "fp", "home")
+    # part i of an anchor meets each part j, itself included, in the cell of the two
+    own = F.pmod(F.xxhash64("fp"), F.col("sides")).cast("int")
+    placed = placed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
+    cells = placed.select(F.xxhash64("anchor", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "fp")
     return (cells.repartition("cell").sortWithinPartitions("cell")
             .mapInPandas(_compare(max_bits), "a long, b long").distinct())
 

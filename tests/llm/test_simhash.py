@@ -25,7 +25,7 @@ def test_every_block_value_has_one_home_within_three_bits_and_all_anchors_within
     values = np.random.default_rng(1).integers(0, 2**63, 200).astype(np.uint64)
     anchors = {a for i in range(4000) for a in simhash.anchors_of(np.array([i * 2097], np.uint64), 0)[1][:1].tolist()}
     index, anchor, home = simhash.anchors_of(values, 0)
-    part = (values & np.uint64(2**23 - 1)).astype(np.int64)
+    part = (values & np.uint64(2**21 - 1)).astype(np.int64)
     apart = np.bitwise_count(anchor ^ part[index])
     assert home.sum() == len(values) and apart[home].max() <= 3 and apart.max() == 4
     for i, v in enumerate(part.tolist()):
@@ -33,6 +33,20 @@ def test_every_block_value_has_one_home_within_three_bits_and_all_anchors_within
         assert close <= set(anchor[index == i].tolist())
 
 
+def test_near_fingerprints_share_an_anchor_and_copies_stay_few():
+    rng = random.Random(5)
+    one = [rng.getrandbits(64) for _ in range(3000)]
+    other = [x ^ sum(1 << b for b in rng.sample(range(64), rng.choice([1, 2, 3, 4, 4, 4]))) for x in one]
+
+    def anchors(values):
+        fps = np.array(values, np.uint64).view(np.int64)
+        visits = pd.concat(simhash._visits(iter([pd.DataFrame({"fp": fps})])))
+        assert len(visits) < 35 * len(values) and not visits.duplicated().any()
+        return visits.groupby("fp")["anchor"].agg(set).loc[fps]
+
+    assert all(a & b for a, b in zip(anchors(one), anchors(other)))
+
+
 def test_fingerprint_matches_the_engine_hash(spark):
     text = "Alpha beta  Gamma\tdelta\nÄpsilon zeta"
     words = "alpha beta gamma delta Äpsilon zeta".split()
