@@ -14,14 +14,15 @@ NAME_SEPARATOR = "^"
 
 
 def pack_ranked(ranked: DataFrame, rank_col: str, score_text: Column,
-                key: str = "userid") -> DataFrame:
-    """(userid, brand, score, brd_nm, cnt, prdid), entries in rank order.
+                key: str = "userid", product_col: str | None = None) -> DataFrame:
+    """(userid, brand, score, brd_nm, cnt, prdid), entries in rank order; prdid is empty without a ``product_col``.
 
-    brand, score and cnt are joined by ','; names by '^'. Names are not escaped, so the typed
+    brand, score, cnt and prdid are joined by ','; names by '^'. Names are not escaped, so the typed
     long form stays the unambiguous version of the list.
     """
     entry = F.struct(F.col(rank_col).alias("r"), F.col("brd_nm").alias("nm"), F.col("brand").alias("b"),
-                     score_text.alias("s"), F.col("cnt").cast("string").alias("c"))
+                     score_text.alias("s"), F.col("cnt").cast("string").alias("c"),
+                     (F.col(product_col).cast("string") if product_col else F.lit("")).alias("p"))
     grouped = ranked.groupBy(key).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
 
     def field(name: str, sep: str) -> Column:
@@ -33,7 +34,7 @@ def pack_ranked(ranked: DataFrame, rank_col: str, score_text: Column,
         field("s", LIST_SEPARATOR).alias("score"),
         field("nm", NAME_SEPARATOR).alias("brd_nm"),
         field("c", LIST_SEPARATOR).alias("cnt"),
-        F.lit("").alias("prdid"))
+        (field("p", LIST_SEPARATOR) if product_col else F.lit("")).alias("prdid"))
 
 
 def unpack_list(packed: DataFrame) -> DataFrame:

@@ -41,8 +41,8 @@ def margin_text(margin: Column) -> Column:
     return margin.cast("decimal(18,6)").cast("string")
 
 
-def pack_reranked(ranked: DataFrame, score_col: str = "margin") -> DataFrame:
-    return pack_ranked(ranked, "rn", margin_text(F.col(score_col)))
+def pack_reranked(ranked: DataFrame, score_col: str = "margin", product_col: str | None = None) -> DataFrame:
+    return pack_ranked(ranked, "rn", margin_text(F.col(score_col)), product_col=product_col)
 
 
 def top_entry(ranked: DataFrame, score_col: str = "margin") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.operators import brands as B
+from affinity.operators import history as H
 from affinity.operators import recall as R
 from affinity.operators.lists import pack_ranked
 from affinity.session import output_root
@@ -101,3 +102,9 @@ def brand_recall_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = output_root(spark, tables_dir)
     path = write_table(recall_list(Tables(spark, tables_dir)), root, RECALL_TABLE)
     return spark.read.orc(path)
+
+
+def recall_list_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brings the history of recall lists up to date and returns it: which brand held which rank on which days."""
+    t = Tables(spark, tables_dir)
+    return H.extend_history(t.cust_brand_daily, t.target_users, output_root(spark, tables_dir), RECALL_DEPTH)

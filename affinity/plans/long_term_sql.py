@@ -92,3 +92,19 @@ SELECT userid,
   string_agg(CAST(cnt AS VARCHAR), ',' ORDER BY rnk, brd_nm) AS cnt,
   '' AS prdid
 FROM named GROUP BY userid"""
+
+# The top ten as of every day, each day from all rows up to it; then days with the same brand at a rank are joined.
+RECALL_LIST_HISTORY = f"""WITH days AS (SELECT DISTINCT dt AS day FROM cust_brand_daily),
+totals AS (
+  SELECT d.day || '|' || c.pcid AS pcid, c.brd_id, CAST(sum(c.view_cnt) AS BIGINT) AS view_cnt,
+         CAST(sum(c.cart_cnt) + sum(c.ord_cnt) AS BIGINT) AS positive_cnt
+  FROM cust_brand_daily c JOIN days d ON c.dt <= d.day
+  WHERE c.pcid IN (SELECT userid FROM target_users)
+  GROUP BY d.day, c.pcid, c.brd_id), {RANKS}, {SCORES}, {TOP10},
+lists AS (
+  SELECT substr(userid, instr(userid, '|') + 1) AS userid, split_part(userid, '|', 1) AS day, rnk, brand FROM top WHERE rnk <= 10),
+marked AS (
+  SELECT *, lag(day) OVER (PARTITION BY userid, rnk ORDER BY day) AS day_before,
+         lag(brand) OVER (PARTITION BY userid, rnk ORDER BY day) AS brand_before FROM lists)
+SELECT userid, rnk, day AS valid_from, lead(day) OVER (PARTITION BY userid, rnk ORDER BY day) AS valid_to, brand
+FROM marked WHERE day_before IS NULL OR brand_before IS DISTINCT FROM brand"""

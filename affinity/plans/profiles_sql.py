@@ -165,6 +165,18 @@ ranked AS (
 RERANK_RANKED_FIXED_MODEL = _ranked_fixed(TOKENS, "tokens") + """
 SELECT userid, rn, brand, margin, brd_nm, cnt FROM ranked WHERE rn <= 8"""
 
+RERANKED_LIST_PRODUCTS = _ranked_fixed(TOKENS, "tokens") + """,
+listed AS (SELECT DISTINCT brd_id, prd_id FROM deal_item_extra WHERE prd_id IS NOT NULL),
+viewers AS (SELECT prd_id, count(DISTINCT pcid) AS viewers FROM prd_view_daily GROUP BY prd_id),
+offers AS (
+  SELECT r.userid, r.rn, r.brand, r.brd_nm, l.prd_id,
+         row_number() OVER (PARTITION BY r.userid, r.rn
+                            ORDER BY coalesce(s.share, 0) DESC, coalesce(v.viewers, 0) DESC, l.prd_id) AS place
+  FROM ranked r JOIN listed l ON l.brd_id = r.brand LEFT JOIN product_master p ON p.prd_id = l.prd_id
+  LEFT JOIN user_shares s ON s.pcid = r.userid AND s.cate1 = p.cate1 LEFT JOIN viewers v ON v.prd_id = l.prd_id
+  WHERE r.rn <= 8)
+SELECT userid, rn, brand, brd_nm, prd_id FROM offers WHERE place = 1"""
+
 BRAND_RERANKED_LIST_FIXED_MODEL = _ranked_fixed(TOKENS, "tokens") + """
 SELECT userid,
   string_agg(brand, ',' ORDER BY rn) AS brand,

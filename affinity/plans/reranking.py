@@ -14,10 +14,11 @@ from affinity.functions.fixed_fm import weight_table
 from affinity.operators import brands as B
 from affinity.operators import examples as EX
 from affinity.operators import rerank as RR
+from affinity.operators.products import with_fitting_product
 from affinity.plans.long_term import ranked_named
-from affinity.plans.profiles import Profiles, build_profiles, load_profiles, publish_profiles
+from affinity.plans.profiles import Profiles, build_profiles, load_profiles, publish_profiles, user_shares
 from affinity.plans.training import candidate_vectors
-from affinity.session import output_root
+from affinity.session import output_root, scratch_table
 from affinity.sources.sinks import complete_version, current_version, new_version, read_table, write_table
 from affinity.sources.tables import Tables
 
@@ -63,6 +64,16 @@ def brand_reranked_list_fixed_model(spark: SparkSession, tables_dir: str) -> Dat
     return spark.read.orc(write_table(packed, output_root(spark, tables_dir), RERANKED_TABLE + "_fixed_model"))
 
 
+def reranked_list_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the packed list with a product for each brand, the one that fits the shopper best; returns the entries."""
+    t = Tables(spark, tables_dir)
+    profiles = build_profiles(t)
+    entries = scratch_table(with_fitting_product(_ranked_fixed(t, profiles), t.deal_item_extra, t.product_master, t.prd_view_daily,
+                                                 user_shares(t, profiles.vocabulary)), "reranked_products")
+    write_table(RR.pack_reranked(entries, product_col="prd_id"), output_root(spark, tables_dir), RERANKED_TABLE + "_fixed_model")
+    return entries.select("userid", "rn", "brand", "brd_nm", "prd_id")
+
+
 def rerank_from_saved_bundle(spark: SparkSession, tables_dir: str, saved_on: str = DEFAULT_SAVED_ON) -> DataFrame:
     """Today's candidates, ranked by profiles and a model that were saved on an earlier day."""
     t = Tables(spark, tables_dir)

@@ -17,6 +17,8 @@ CASES = {
     "recall_top10": (long_term.recall_top10, long_term_sql.RECALL_TOP10),
     "recall_undefined_score_zero": (long_term.recall_undefined_score_zero, long_term_sql.RECALL_UNDEFINED_SCORE_ZERO),
     "recall_top10_window": (long_term.recall_top10_window, long_term_sql.RECALL_TOP10_WINDOW),
+    "recall_list_history": (long_term.recall_list_history, long_term_sql.RECALL_LIST_HISTORY),
+    "reranked_list_products": (reranking.reranked_list_products, profiles_sql.RERANKED_LIST_PRODUCTS),
     "brand_item_counts": (long_term.brand_item_counts, long_term_sql.BRAND_ITEM_COUNTS),
     "brand_names": (long_term.brand_names, long_term_sql.BRAND_NAMES),
     "brand_dimension": (long_term.brand_dimension, long_term_sql.BRAND_DIMENSION),
