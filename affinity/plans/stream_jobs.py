@@ -20,6 +20,8 @@ BRAND_VIEWS_SINK = "stream_daily_brand_views"
 WEEKLY_DWELL_SINK = "stream_weekly_dwell"
 RECENT_BRANDS_SINK = "stream_recent_brands"
 BRAND_VIEWS_SCHEMA = "dt date, brd_id string, views bigint, viewers bigint"
+#: Size of the log files that one batch takes: each batch has a fixed cost, so many small files are read together.
+BATCH_BYTES = 1 << 30
 WEEKLY_SCHEMA = "window_start date, window_end date, pcid string, brd_id string, dwell_sec double, views bigint"
 
 
@@ -34,7 +36,7 @@ def run_ingest(spark: SparkSession, tables_dir: str, name: str = INGEST_SINK) ->
     Each job has an ingest ``name`` of its own, because a checkpoint serves one running query.
     """
     sink, checkpoint = _paths(spark, tables_dir, name)
-    query = IN.start_ingest(spark, tables_dir, sink, checkpoint, pattern="shop_events*.parquet")
+    query = IN.start_ingest(spark, tables_dir, sink, checkpoint, pattern="shop_events*.parquet", bytes_per_batch=BATCH_BYTES)
     query.awaitTermination()
     return sink
 
@@ -68,6 +70,6 @@ def streaming_weekly_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_recent_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each shopper's ten most recently visited brands, as live candidates for reranking."""
     sink, checkpoint = _paths(spark, tables_dir, RECENT_BRANDS_SINK)
-    events = IN.read_log_stream(spark, tables_dir, "shop_events*.parquet")
+    events = IN.read_log_stream(spark, tables_dir, "shop_events*.parquet", bytes_per_batch=BATCH_BYTES)
     RO.start_changelog(RE.recent_brands(events, Tables(spark, tables_dir).product_master), sink, checkpoint).awaitTermination()
     return RE.ranked(RO.read_latest(spark, sink, RE.SCHEMA, ["pcid", "part"]))

@@ -29,10 +29,13 @@ CLEAN_SCHEMA = T.StructType(SHOP_EVENTS.fields + [T.StructField("dt", T.StringTy
 
 
 def read_log_stream(spark: SparkSession, source: str, pattern: str = "*.parquet",
-                    files_per_batch: int = 1) -> DataFrame:
-    """Log files and folders named like ``pattern`` in folder ``source``, oldest first, a few files per batch."""
-    return (spark.readStream.schema(SHOP_EVENTS).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(f"{source.rstrip('/')}/{pattern}"))
+                    files_per_batch: int = 1, bytes_per_batch: int | None = None) -> DataFrame:
+    """Log files and folders named like ``pattern`` in folder ``source``, oldest first, a few files per batch.
+
+    With ``bytes_per_batch``, a batch takes as many files as that size holds (one at least), however many they are.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if bytes_per_batch is None else ("maxBytesPerTrigger", bytes_per_batch)
+    return spark.readStream.schema(SHOP_EVENTS).option(*limit).parquet(f"{source.rstrip('/')}/{pattern}")
 
 
 def without_copies(batch: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -62,7 +65,7 @@ def classified(events: DataFrame) -> DataFrame:
 
 
 def start_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str, pattern: str = "*.parquet",
-                 files_per_batch: int = 1):
+                 files_per_batch: int = 1, bytes_per_batch: int | None = None):
     """Starts the ingest query, processing what is available now, then stopping."""
     arrivals = f"{sink.rstrip('/')}_arrivals"
 
@@ -73,10 +76,11 @@ def start_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str, p
         oldest = seen.where(F.col("batch_id") == batch_id).agg(F.min("ingest_ts")).first()[0]
         earlier = seen.where((F.col("batch_id") < batch_id) & (
             F.col("ingest_ts") >= F.lit(oldest).cast("timestamp_ntz") - F.expr(f"INTERVAL {RESEND_WINDOW_DAYS} DAYS")))
-        (classified(without_copies(batch, earlier)).write.mode("overwrite").partitionBy("kind", "dt")
+        # a day's events lie together, else every task would write a small file for every day
+        (classified(without_copies(batch, earlier)).hint("rebalance", "kind", "dt").write.mode("overwrite").partitionBy("kind", "dt")
          .parquet(f"{sink.rstrip('/')}/batch_id={batch_id}"))
 
-    return (read_log_stream(spark, source, pattern, files_per_batch).writeStream.foreachBatch(write_batch)
+    return (read_log_stream(spark, source, pattern, files_per_batch, bytes_per_batch).writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

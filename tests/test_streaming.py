@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from affinity.plans import event_jobs
+from affinity.plans import event_jobs, stream_jobs
 from affinity.session import output_root
 from affinity.sources.sinks import read_table
 from affinity.sources.tables import Tables
@@ -165,3 +165,18 @@ def test_recent_brands_do_not_depend_on_order_or_repeats(spark, sf0001, tmp_path
             RO.start_changelog(RE.recent_brands(IN.read_log_stream(spark, str(folder)), product), sink, str(tmp_path / f"_cp_{name}")).awaitTermination()
         results.append(sorted(map(tuple, RE.ranked(RO.read_latest(spark, sink, RE.SCHEMA, ["pcid", "part"])).collect())))
     assert results[0] == results[1] and len(results[0]) > 100
+
+
+def test_many_small_log_files_make_one_batch_with_few_files_a_day(spark, sf0001, tmp_path, monkeypatch):
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    names = _log_in_parts(sf0001, tables, parts=5)
+    sink = stream_jobs.run_ingest(spark, str(tables), "small_files").removeprefix("file:")
+    assert [name for name in os.listdir(sink) if name.startswith("batch_id=")] == ["batch_id=0"]
+    days = [files for folder, _, files in os.walk(sink) if "dt=" in os.path.basename(folder)]
+    assert days and max(sum(f.endswith(".parquet") for f in files) for files in days) == 1
+    # A batch that holds less than two files takes one at a time, with the same result.
+    monkeypatch.setattr(stream_jobs, "BATCH_BYTES", 1)
+    single = stream_jobs.run_ingest(spark, str(tables), "single_files").removeprefix("file:")
+    assert len([name for name in os.listdir(single) if name.startswith("batch_id=")]) == len(names)
+    assert _rows(IN.read_clean(spark, single), ["event_id"]) == _rows(IN.read_clean(spark, sink), ["event_id"])
