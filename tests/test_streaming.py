@@ -180,3 +180,18 @@ def test_many_small_log_files_make_one_batch_with_few_files_a_day(spark, sf0001,
     single = stream_jobs.run_ingest(spark, str(tables), "single_files").removeprefix("file:")
     assert len([name for name in os.listdir(single) if name.startswith("batch_id=")]) == len(names)
     assert _rows(IN.read_clean(spark, single), ["event_id"]) == _rows(IN.read_clean(spark, sink), ["event_id"])
+
+
+def test_weekly_dwell_keeps_one_state_row_a_week(spark, sf0001, tmp_path):
+    """Windows that start in one week share a row, so that state is far smaller than the result; late events count where they may."""
+    events = _run(spark, sf0001, tmp_path, "events")
+    got = _weekly(spark, events, sf0001, tmp_path, "weekly")
+    state = spark.read.format("statestore").option("batchId", 0).load(str(tmp_path / "_cp_weekly"))
+    assert 0 < state.where("key.pcid IS NOT NULL").count() < got.count() / 2
+    views = IN.read_clean(spark, events).where("event_type = 'view' AND pcid IS NOT NULL").join(
+        Tables(spark, sf0001).product_master.where("brd_id IS NOT NULL").select("prd_id", "brd_id"), "prd_id")
+    each = views.withColumn("window_start", F.explode(F.expr("transform(sequence(0, 6), d -> date_sub(to_date(event_ts), d))")))
+    want = each.where("ingest_ts < cast(date_add(window_start, 8) as timestamp_ntz)").groupBy(WEEK_KEY).agg(
+        F.date_add("window_start", 7).alias("window_end"), F.round(F.sum("dwell_sec"), 6).alias("dwell_sec"), F.count("*").alias("views"))
+    rounded = [F.round("dwell_sec", 6).alias("dwell_sec") if c == "dwell_sec" else c for c in WEEK_COLS]
+    assert _rows(got, rounded) == _rows(want, WEEK_COLS)
