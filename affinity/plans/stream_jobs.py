@@ -18,7 +18,7 @@ from affinity.streaming import rollups as RO
 INGEST_SINK = "stream_events"
 BRAND_VIEWS_SINK = "stream_daily_brand_views"
 WEEKLY_DWELL_SINK = "stream_dwell_by_week"
-RECENT_BRANDS_SINK = "stream_recent_brands"
+RECENT_BRANDS_SINK = "stream_recent_brand_views"
 BRAND_VIEWS_SCHEMA = "dt date, brd_id string, views bigint, viewers bigint"
 #: Size of the log files that one batch takes: each batch has a fixed cost, so many small files are read together.
 BATCH_BYTES = 1 << 30

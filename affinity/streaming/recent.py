@@ -1,51 +1,29 @@
 """Each shopper's most recently visited brands, kept current from the event stream.
 
-Ten brands are all a shopper's state needs: a brand's last view only ever grows, so one that has fallen behind ten
-others comes back only with a view that is newer than theirs. The result therefore does not depend on the order of
-events, on batches or on repeated delivery. The state is kept for parts of a shopper's brands, so that a shopper with very
-many events is updated by several tasks.
+The state is the last view of each brand that a shopper has visited, which only ever grows. The result therefore does not
+depend on the order of events, on batches or on repeated delivery. Every brand is a part of its own, so that a shopper with
+very many events is updated by many tasks, and the state grows with the pairs of shopper and brand, not with the events.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from affinity.operators.events import normalised_type, with_brand
 
 DEPTH = 10
-#: Parts into which each shopper's brands are dealt.
-PARTS = 4
-SCHEMA = "pcid string, part int, brands array<string>, views array<bigint>"
+#: ``part`` is the brand id.
+SCHEMA = "pcid string, part string, last_view timestamp_ntz"
 
 
-def _latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merges new views into a part's list: the latest first, equal times by brand."""
-    last = dict(zip(*state.get)) if state.exists else {}
-    for batch in batches:
-        for brand, seen in batch.groupby("brd_id")["seen"].max().items():
-            last[brand] = max(seen, last.get(brand, seen))
-        last = dict(sorted(last.items(), key=lambda entry: (-entry[1], entry[0]))[:DEPTH])
-    brands, views = list(last), [int(v) for v in last.values()]
-    state.update((brands, views))
-    yield pd.DataFrame({"pcid": [key[0]], "part": [key[1]], "brands": [brands], "views": [views]})
+def recent_brands(events: DataFrame, product: DataFrame) -> DataFrame:
+    """Stream of changed last views (``SCHEMA``) from a stream of raw events; :func:`ranked` makes the lists."""
+    seen = (normalised_type(F.col("event_type")) == "view") & F.col("pcid").isNotNull() & F.col("event_ts").isNotNull()
+    return with_brand(events.where(seen), product).groupBy("pcid", F.col("brd_id").alias("part")).agg(F.max("event_ts").alias("last_view"))
 
 
-def recent_brands(events: DataFrame, product: DataFrame) -> DataFrame:
-    """Stream of changed lists (``SCHEMA``) from a stream of raw events; :func:`ranked` joins a shopper's parts."""
-    views = with_brand(events.where((normalised_type(F.col("event_type")) == "view") & F.col("pcid").isNotNull()), product)
-    seen = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("event_ts"))
-    own = views.where(F.col("event_ts").isNotNull()).select("pcid", F.pmod(F.xxhash64("brd_id"), F.lit(PARTS)).cast("int").alias("part"), "brd_id", seen.alias("seen"))
-    return own.groupBy("pcid", "part").applyInPandasWithState(_latest, SCHEMA, "brands array<string>, views array<bigint>", "update", GroupStateTimeout.NoTimeout)
-
-
-def ranked(lists: DataFrame) -> DataFrame:
-    """(pcid, rnk, brd_id, last_view): each shopper's ``DEPTH`` latest brands over all parts."""
-    each = lists.select("pcid", F.explode(F.arrays_zip("brands", "views")).alias("b")).select(
-        "pcid", F.col("b.brands").alias("brd_id"), F.timestamp_add("MICROSECOND", F.col("b.views"), F.lit("1970-01-01").cast("timestamp_ntz")).alias("last_view"))
-    order = Window.partitionBy("pcid").orderBy(F.desc("last_view"), "brd_id")
-    return each.withColumn("rnk", F.row_number().over(order)).where(F.col("rnk") <= DEPTH).select("pcid", "rnk", "brd_id", "last_view")
+def ranked(views: DataFrame) -> DataFrame:
+    """(pcid, rnk, brd_id, last_view): each shopper's ``DEPTH`` latest brands, equal times by brand."""
+    order = Window.partitionBy("pcid").orderBy(F.desc("last_view"), "part")
+    return views.withColumn("rnk", F.row_number().over(order)).where(F.col("rnk") <= DEPTH).select("pcid", "rnk", F.col("part").alias("brd_id"), "last_view")

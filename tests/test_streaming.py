@@ -195,3 +195,9 @@ def test_weekly_dwell_keeps_one_state_row_a_week(spark, sf0001, tmp_path):
         F.date_add("window_start", 7).alias("window_end"), F.round(F.sum("dwell_sec"), 6).alias("dwell_sec"), F.count("*").alias("views"))
     rounded = [F.round("dwell_sec", 6).alias("dwell_sec") if c == "dwell_sec" else c for c in WEEK_COLS]
     assert _rows(got, rounded) == _rows(want, WEEK_COLS)
+
+
+def test_recent_brands_are_kept_without_a_python_call_for_each_shopper(spark, sf0001):
+    events = IN.read_log_stream(spark, sf0001, "shop_events*.parquet")
+    plan = RE.recent_brands(events, Tables(spark, sf0001).product_master)._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan
