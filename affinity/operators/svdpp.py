@@ -38,6 +38,11 @@ from affinity.session import ensure_checkpoint_dir
 MAX_BROADCAST_BRANDS = 200_000
 
 
+def shopper_side(shoppers: DataFrame) -> DataFrame:
+    """Shopper parameters as a join side that is never broadcast: every step would send them through the driver."""
+    return shoppers.hint("merge")
+
+
 def brand_side(brands: DataFrame, n_brands: int) -> DataFrame:
     """The brand parameters as a broadcast join side when their row count allows it."""
     return F.broadcast(brands) if n_brands <= MAX_BROADCAST_BRANDS else brands
@@ -137,8 +142,8 @@ def fit(ratings: DataFrame, settings: SVDppSettings = SVDppSettings()) -> SVDppM
     n_brands = brands.count()
     lr, reg = F.lit(s.learning_rate), F.lit(s.reg)
     for step in range(1, s.steps + 1):
-        shoppers = users.join(_implicit(data, brands, n_brands), "pcid")
-        full = (data.join(shoppers, "pcid").join(brand_side(brands, n_brands), "brd_id")
+        shoppers = users.join(shopper_side(_implicit(data, brands, n_brands)), "pcid")
+        full = (data.join(shopper_side(shoppers), "pcid").join(brand_side(brands, n_brands), "brd_id")
                 .withColumn("pz", _add(F.col("p"), F.col("z"))))
         full = full.withColumn("e", F.col("r") - (F.col("bu") + F.col("bi") + _dot(F.col("q"), F.col("pz"))))
         per_user = full.groupBy("pcid").agg(
@@ -148,7 +153,7 @@ def fit(ratings: DataFrame, settings: SVDppSettings = SVDppSettings()) -> SVDppM
             F.avg("e").alias("me"), _mean_vector(_scale(F.col("pz"), F.col("e"))).alias("mepz"))
         # Gradient for y_j: mean over visitors u of |N(u)|^(-1/2) * sum_i e_ui q_i = sqrt(n_u) * meq_u.
         g = per_user.select("pcid", _scale(F.col("meq"), F.sqrt(F.col("n"))).alias("g"))
-        per_implicit = data.select("pcid", "brd_id").join(g, "pcid").groupBy("brd_id").agg(
+        per_implicit = data.select("pcid", "brd_id").join(shopper_side(g), "pcid").groupBy("brd_id").agg(
             _mean_vector(F.col("g")).alias("mg"))
         new_users = per_user.select(
             "pcid", (F.col("bu") + lr * (F.col("me") - reg * F.col("bu"))).alias("bu"),
@@ -158,5 +163,5 @@ def fit(ratings: DataFrame, settings: SVDppSettings = SVDppSettings()) -> SVDppM
             _add(F.col("q"), _scale(_add(F.col("mepz"), _scale(F.col("q"), -reg)), lr)).alias("q"),
             _add(F.col("y"), _scale(_add(F.col("mg"), _scale(F.col("y"), -reg)), lr)).alias("y")))
         users, brands = store.cut(new_users, "users", step), store.cut(new_brands, "brands", step)
-    final_users = users.join(_implicit(data, brands, n_brands), "pcid").select("pcid", "bu", "p", "z")
+    final_users = users.join(shopper_side(_implicit(data, brands, n_brands)), "pcid").select("pcid", "bu", "p", "z")
     return SVDppModel(store.cut(final_users, "users", s.steps + 1), brands, mean, std, n_brands)
