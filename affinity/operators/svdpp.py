@@ -34,8 +34,9 @@ from pyspark.sql import functions as F
 from affinity.session import ensure_checkpoint_dir
 
 
-# Largest brand-parameter table that is broadcast: rank-8 factors take about 200 bytes per brand.
-MAX_BROADCAST_BRANDS = 200_000
+# Largest brand-parameter table that is broadcast: rank-8 factors take about 200 bytes per brand, and each step sends them
+# through the driver three times.
+MAX_BROADCAST_BRANDS = 20_000
 
 
 def shopper_side(shoppers: DataFrame) -> DataFrame:
