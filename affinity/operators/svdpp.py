@@ -95,7 +95,7 @@ class SVDppModel:
 
     def predict_observed(self, ratings: DataFrame) -> DataFrame:
         """(pcid, brd_id, dwell_sec, predicted) for the given pairs, in seconds."""
-        joined = ratings.join(self.users, "pcid").join(brand_side(self.brands, self.n_brands), "brd_id")
+        joined = ratings.join(shopper_side(self.users), "pcid").join(brand_side(self.brands, self.n_brands), "brd_id")
         std_pred = F.col("bu") + F.col("bi") + _dot(F.col("q"), _add(F.col("p"), F.col("z")))
         return joined.select("pcid", "brd_id", "dwell_sec",
                              (std_pred * F.lit(self.std) + F.lit(self.mean)).alias("predicted"))

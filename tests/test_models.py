@@ -93,3 +93,19 @@ def test_dwell_models_beat_the_mean_on_held_out_pairs(spark, tmp_path):
     assert len(pairs) == 1 and pairs.pop() > 0
     assert result["svdpp"]["rmse"] < result["global_mean"]["rmse"]
     assert result["als"]["rmse"] < result["global_mean"]["rmse"]
+
+
+def test_svdpp_steps_never_broadcast_shopper_parameters(spark, monkeypatch):
+    ratings = spark.createDataFrame([(f"u{u}", f"b{b}", float(u * b % 7)) for u in range(20) for b in range(4)],
+                                    "pcid string, brd_id string, dwell_sec double")
+    plans, cut = [], SV._StepStore.cut
+
+    def recorded(self, df, name, step):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut(self, df, name, step)
+
+    monkeypatch.setattr(SV._StepStore, "cut", recorded)
+    model = SV.fit(ratings, SV.SVDppSettings(rank=2, steps=1))
+    plans.append(model.predict_observed(ratings)._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin [pcid" in plan for plan in plans)
+    assert not any("BroadcastHashJoin [pcid" in plan for plan in plans)
