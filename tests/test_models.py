@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from affinity.functions.sparse import dense_features
 from affinity.operators import fm as FM
 from affinity.operators import short_term as ST
 from affinity.operators import svdpp as SV
@@ -109,3 +110,10 @@ def test_svdpp_steps_never_broadcast_shopper_parameters(spark, monkeypatch):
     plans.append(model.predict_observed(ratings)._jdf.queryExecution().executedPlan().toString())
     assert any("SortMergeJoin [pcid" in plan for plan in plans)
     assert not any("BroadcastHashJoin [pcid" in plan for plan in plans)
+
+
+def test_training_vectors_hold_only_the_features_that_are_not_zero(spark):
+    rows = spark.createDataFrame([("3:0.5 40:1.0", 1)], "features string, label int")
+    vector = FM.with_vectors(rows, 50).first()[FM.VECTOR_COL]
+    assert vector.size == 50 and type(vector).__name__ == "SparseVector"
+    assert vector.toArray().tolist() == rows.select(dense_features(F.col("features"), 50)).first()[0]
