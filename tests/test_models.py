@@ -117,3 +117,12 @@ def test_training_vectors_hold_only_the_features_that_are_not_zero(spark):
     vector = FM.with_vectors(rows, 50).first()[FM.VECTOR_COL]
     assert vector.size == 50 and type(vector).__name__ == "SparseVector"
     assert vector.toArray().tolist() == rows.select(dense_features(F.col("features"), 50)).first()[0]
+
+
+def test_tuning_builds_the_training_vectors_once(spark, sf0001, monkeypatch):
+    from affinity.plans.learned import fm_tuning_on_validation
+    built, dense = [], FM.dense_features
+    monkeypatch.setattr(FM, "dense_features", lambda *args: built.append(args) or dense(*args))
+    settings = fm_tuning_on_validation(spark, sf0001, (FM.FMSettings(passes=1), FM.FMSettings(passes=2)))
+    assert settings.where("chosen").count() == 1
+    assert len(built) == 1
