@@ -41,7 +41,7 @@ def later_visit_model(spark: SparkSession, tables_dir: str, cutoff: str = DEFAUL
     past = t.replacing(sect_view_daily=t.sect_view_daily.where(F.col("dt") < cutoff), prd_view_daily=t.prd_view_daily.where(F.col("dt") < cutoff))
     folder = new_bundle(spark, tables_dir, "_later_visits")
     profiles = publish_profiles(spark, folder, build_profiles(past))
-    rows = scratch_table(examples_before(t, cutoff, seed, profiles), "later_visits")
+    rows = scratch_table(FM.with_vectors(examples_before(t, cutoff, seed, profiles), profiles.width), "later_visits")
     train = rows.where("split = 'train'")
     if train.select("label").distinct().count() < 2:
         raise ValueError(f"the training pairs need visited and unvisited brands from {cutoff} on")

@@ -47,7 +47,7 @@ def run(spark: SparkSession, tables_dir: str, target_date: str = DEFAULT_TARGET_
 
     examples = EX.training_examples(split_pairs(t), profiles.users, profiles.brands, profiles.match_index)
     examples_path = complete_version(spark, write_examples(examples, new_version(root, EXAMPLES_FOLDER)))
-    examples = examples.persist()
+    examples = FM.with_vectors(examples, profiles.width).persist()
     summary.append(("training_sets", examples_path, examples.count()))
 
     folder = learned.new_bundle(spark, tables_dir)
