@@ -22,9 +22,16 @@ TABLE = "recall_list_history"
 SCHEMA = T.StructType([T.StructField("userid", T.StringType()), T.StructField("rnk", T.IntegerType()), T.StructField("valid_from", T.StringType()),
                        T.StructField("valid_to", T.StringType()), T.StructField("brand", T.StringType())])
 
+#: Totals of a brand on a day that one task ranks, at most about; each takes some hundred bytes in every sort.
+TOTALS_PER_TASK = 2_000_000
 
-def lists_as_of(activity: DataFrame, moments: DataFrame, k: int = 10) -> DataFrame:
-    """(userid, rnk, valid_from, brand): the ``k`` best brands as of each day that ``moments`` (pcid, days) names for a shopper."""
+
+def lists_as_of(activity: DataFrame, moments: DataFrame, k: int = 10, totals_per_task: int = TOTALS_PER_TASK) -> DataFrame:
+    """(userid, rnk, valid_from, brand): the ``k`` best brands as of each day that ``moments`` names for a shopper.
+
+    ``moments`` are (pcid, days, facts), ``facts`` being the number of the shopper's activity rows. A shopper has a total for each
+    brand so far on each of these days, so the totals outgrow the activity; their number decides how many tasks rank them.
+    """
     so_far = Window.partitionBy("pcid", "brd_id").orderBy("dt")
     daily = activity.groupBy("pcid", "brd_id", "dt").agg(*[F.sum(c).alias(c) for c in ("view_cnt", "cart_cnt", "ord_cnt")])
     totals = daily.select("pcid", "brd_id", "dt", F.sum("view_cnt").over(so_far).alias("view_cnt"),
@@ -32,7 +39,9 @@ def lists_as_of(activity: DataFrame, moments: DataFrame, k: int = 10) -> DataFra
     # a brand's totals hold until its next active day
     holding = F.filter("days", lambda day: (day >= F.col("dt")) & (F.col("next").isNull() | (day < F.col("next"))))
     each_day = totals.join(moments, "pcid").select("pcid", "brd_id", "view_cnt", "positive_cnt", F.explode(holding).alias("day"))
-    top = recall_top_k(preference_scores(user_percent_ranks(each_day.withColumn("pcid", F.struct("pcid", "day")))), k)
+    most = moments.agg(F.sum(F.size("days") * F.col("facts"))).first()[0] or 0
+    dealt = each_day.withColumn("pcid", F.struct("pcid", "day")).repartition(most // totals_per_task + 1, "pcid")
+    top = recall_top_k(preference_scores(user_percent_ranks(dealt)), k)
     return top.select(F.col("userid.pcid").alias("userid"), "rnk", F.col("userid.day").alias("valid_from"), "brand")
 
 
@@ -56,7 +65,8 @@ def extend_history(activity: DataFrame, cohort: DataFrame, root: str, k: int = 1
     known = still.select("userid").distinct()
     facts = restrict_to_cohort(activity.select("pcid", "brd_id", "dt", "view_cnt", "cart_cnt", "ord_cnt"), cohort.select("userid").unionByName(known))
     due = facts.select("pcid", "dt").join(known.select(F.col("userid").alias("pcid"), F.lit(True).alias("known")), "pcid", "left")
-    moments = scratch_table(due.where(F.col("known").isNull() | (F.col("dt") > F.lit(taken))).groupBy("pcid").agg(F.collect_set("dt").alias("days")), "list_days")
+    new_day = F.when(F.col("known").isNull() | (F.col("dt") > F.lit(taken)), F.col("dt"))
+    moments = scratch_table(due.groupBy("pcid").agg(F.collect_set(new_day).alias("days"), F.count(F.lit(1)).alias("facts")).where(F.size("days") > 0), "list_days")
     if not moments.isEmpty():
         changing = moments.select(F.col("pcid").alias("userid"))
         lists = lists_as_of(facts.join(moments.select("pcid"), "pcid", "left_semi"), moments, k)

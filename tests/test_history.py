@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from affinity.operators.history import extend_history
+from affinity.operators.history import extend_history, lists_as_of
 from affinity.plans.long_term_sql import RECALL_LIST_HISTORY
 from affinity.sources.tables import Tables
 from tests.compare import duck, rows_of, sql_rows
@@ -27,3 +27,12 @@ def test_runs_end_when_another_brand_takes_the_rank(spark, tmp_path):
     assert got == [("a", 1, "20240101", "20240103", "x"), ("a", 1, "20240103", None, "y"), ("b", 1, "20240102", None, None)]
     left = extend_history(activity, cohort.where("userid = 'b'"), str(tmp_path))
     assert [r.userid for r in left.collect()] == ["b"]
+
+
+def test_more_shopper_days_are_ranked_by_more_tasks(spark):
+    activity = spark.createDataFrame([(f"u{u}", f"b{b}", f"2024010{d}", b + d, 1, 0) for u in range(4) for b in range(3) for d in range(1, 6)],
+                                     "pcid string, brd_id string, dt string, view_cnt long, cart_cnt long, ord_cnt long")
+    moments = activity.groupBy("pcid").agg(F.collect_set("dt").alias("days"), F.count(F.lit(1)).alias("facts"))
+    one, many = lists_as_of(activity, moments), lists_as_of(activity, moments, totals_per_task=20)
+    assert (one.rdd.getNumPartitions(), many.rdd.getNumPartitions()) == (1, 4 * 5 * 15 // 20 + 1)
+    assert rows_of(one) == rows_of(many) and one.count() == 4 * 5 * 3
