@@ -1,7 +1,8 @@
 """Alternating least squares baseline for the dwell matrix (Spark ML ``ALS``, explicit ratings).
 
 ALS needs integer ids. Dense ids come from :func:`global_positions` over the distinct ids, so
-numbering never runs in a single task and no id list passes through the driver.
+numbering never runs in a single task. Ratings meet the shoppers' ids and factors in sort-merge
+joins, so neither passes through the driver.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity.operators.indexing import global_positions, hash_bucket
-from affinity.operators.svdpp import standardise
+from affinity.operators.svdpp import shopper_side, standardise
 from affinity.session import ensure_checkpoint_dir
 
 
@@ -29,7 +30,7 @@ def fit_predict(ratings: DataFrame, rank: int = 8, max_iter: int = 10, reg: floa
     brand seen in training; others are dropped), predictions in seconds."""
     ensure_checkpoint_dir(ratings.sparkSession)
     data, mean, std = standardise(ratings.select("pcid", "brd_id", "dwell_sec"))
-    users = dense_ids(data, "pcid", "uid")
+    users = shopper_side(dense_ids(data, "pcid", "uid"))
     brands = dense_ids(data, "brd_id", "iid")
     indexed = data.join(users, "pcid").join(brands, "brd_id")
     als = ALS(userCol="uid", itemCol="iid", ratingCol="r", rank=rank, maxIter=max_iter, regParam=reg,
@@ -37,6 +38,6 @@ def fit_predict(ratings: DataFrame, rank: int = 8, max_iter: int = 10, reg: floa
     model = als.fit(indexed)
     target = indexed if pairs is None else pairs.select("pcid", "brd_id", "dwell_sec").join(
         users, "pcid").join(brands, "brd_id")
-    scored = model.transform(target).where(~F.isnan("prediction"))
+    scored = model.transform(shopper_side(target)).where(~F.isnan("prediction"))
     return scored.select("pcid", "brd_id", "dwell_sec",
                          (F.col("prediction").cast("double") * F.lit(std) + F.lit(mean)).alias("predicted"))

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from affinity.operators.svdpp import shopper_side
+
 
 def split_pairs(ratings: DataFrame, test_percent: int = 20, seed: int = 13) -> tuple[DataFrame, DataFrame]:
     """(train, test) by a hash of (seed, pcid, brd_id): stable across runs and partitionings."""
@@ -18,7 +20,7 @@ def scorable(test: DataFrame, train: DataFrame) -> DataFrame:
     """Test pairs whose shopper and brand both occur in ``train``."""
     shoppers = train.select("pcid").distinct()
     brands = train.select("brd_id").distinct()
-    return test.join(shoppers, "pcid", "left_semi").join(brands, "brd_id", "left_semi")
+    return test.join(shopper_side(shoppers), "pcid", "left_semi").join(brands, "brd_id", "left_semi")
 
 
 def rmse_row(model: str, predictions: DataFrame, truth: str = "dwell_sec", pred: str = "predicted") -> DataFrame:

@@ -40,7 +40,7 @@ MAX_BROADCAST_BRANDS = 20_000
 
 
 def shopper_side(shoppers: DataFrame) -> DataFrame:
-    """Shopper parameters as a join side that is never broadcast: every step would send them through the driver."""
+    """A table that grows with the shoppers, as a join side that is never broadcast: each broadcast would send it through the driver."""
     return shoppers.hint("merge")
 
 

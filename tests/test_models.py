@@ -8,7 +8,9 @@ import random
 from pyspark.sql import functions as F
 
 from affinity.functions.sparse import dense_features
+from affinity.operators import als as ALS
 from affinity.operators import fm as FM
+from affinity.operators import holdout as HO
 from affinity.operators import short_term as ST
 from affinity.operators import svdpp as SV
 
@@ -112,6 +114,19 @@ def test_svdpp_steps_never_broadcast_shopper_parameters(spark, monkeypatch):
     assert not any("BroadcastHashJoin [pcid" in plan for plan in plans)
 
 
+def test_comparing_dwell_models_broadcasts_no_shoppers(spark, tmp_path, monkeypatch):
+    ratings = _planted_dwell(spark, tmp_path, shoppers=30, brands=8, seed=4)
+    train, test = HO.split_pairs(ratings)
+    trained_on, fit = [], ALS.ALS.fit
+    monkeypatch.setattr(ALS.ALS, "fit", lambda self, df: trained_on.append(df) or fit(self, df))
+    results = [HO.scorable(test, train), ALS.fit_predict(train, pairs=HO.scorable(test, train))]
+    for df in results + trained_on:
+        assert df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+        assert "SortMergeJoin [pcid" in plan
+        assert "BroadcastHashJoin [pcid" not in plan and "BroadcastHashJoin [uid" not in plan
+
+
 def test_training_vectors_hold_only_the_features_that_are_not_zero(spark):
     rows = spark.createDataFrame([("3:0.5 40:1.0", 1)], "features string, label int")
     vector = FM.with_vectors(rows, 50).first()[FM.VECTOR_COL]
