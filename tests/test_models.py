@@ -114,6 +114,21 @@ def test_svdpp_steps_never_broadcast_shopper_parameters(spark, monkeypatch):
     assert not any("BroadcastHashJoin [pcid" in plan for plan in plans)
 
 
+def test_svdpp_steps_shuffle_no_ratings_and_no_shoppers(spark, tmp_path, monkeypatch):
+    plans, cut = {}, SV._StepStore.cut
+
+    def recorded(self, df, name, step):
+        plans[name, step] = df._jdf.queryExecution().executedPlan().toString()
+        return cut(self, df, name, step)
+
+    monkeypatch.setattr(SV._StepStore, "cut", recorded)
+    SV.fit(_planted_dwell(spark, tmp_path, shoppers=30, brands=8, seed=6), SV.SVDppSettings(rank=2, steps=2))
+    assert {("users", 1), ("users", 2), ("users", 3), ("brands", 1), ("brands", 2)} <= plans.keys()
+    steps = [plan for (_, step), plan in plans.items() if step]
+    assert not any("hashpartitioning(pcid" in plan for plan in steps)
+    assert not [table.name for table in spark.catalog.listTables("spark_catalog.default") if table.name.startswith("svdpp_")]
+
+
 def test_comparing_dwell_models_broadcasts_no_shoppers(spark, tmp_path, monkeypatch):
     ratings = _planted_dwell(spark, tmp_path, shoppers=30, brands=8, seed=4)
     train, test = HO.split_pairs(ratings)
